@@ -44,6 +44,17 @@ def read_text_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
+def read_text_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw text lines of every '*.csv' file below ``folder``, at any depth."""
+    reader = (
+        spark.read.schema(RAW_TEXT_SCHEMA)
+        .options(**CSV_OPTIONS)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+    )
+    return reader.csv(escape_glob(folder))
+
+
 def stream_text_lines(spark: SparkSession, pattern: str, **options: str):
     """The same text lines as a file stream: each new file is read once."""
     reader = spark.readStream.schema(RAW_TEXT_SCHEMA).options(**CSV_OPTIONS).options(**options)
