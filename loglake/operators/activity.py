@@ -262,7 +262,7 @@ SELECT user_id, min(timestamp) AS session_start, max(timestamp) AS session_end,
        count(*) AS events, count(*) FILTER (WHERE is_error) AS errors
 FROM (
   SELECT *, sum(CASE WHEN prev IS NULL OR timestamp - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-              OVER (PARTITION BY user_id ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS session_no
+              OVER (PARTITION BY user_id ORDER BY timestamp RANGE UNBOUNDED PRECEDING) AS session_no
   FROM (SELECT *, lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) AS prev
         FROM clean_logs WHERE timestamp IS NOT NULL))
 GROUP BY user_id, session_no
