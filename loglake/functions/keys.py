@@ -80,7 +80,10 @@ def is_pending_key(key: Column | str, prefix: str = RAW_PREFIX) -> Column:
     return (
         key.startswith(prefix)
         & key.endswith(".csv")
-        & ~rest.rlike(r"(^|/)[_.]")
+        & ~rest.startswith("_")
+        & ~rest.startswith(".")
+        & ~rest.contains("/_")
+        & ~rest.contains("/.")
     )
 
 

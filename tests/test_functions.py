@@ -38,6 +38,11 @@ TIMESTAMPS = [
     ("2024-01-01T10:00:00-03:00", dt.datetime(2024, 1, 1, 13, 0, 0)),
     ("2024-03-04", dt.datetime(2024, 3, 4)),
     ("2024-03-04 14:21:06.5", dt.datetime(2024, 3, 4, 14, 21, 6, 500000)),
+    ("2024-03-04Z", dt.datetime(2024, 3, 4)),
+    ("2024-03-04+01:00", dt.datetime(2024, 3, 3, 23, 0)),
+    ("2024-03-04 14:21:06.560311-03:00", dt.datetime(2024, 3, 4, 17, 21, 6, 560311)),
+    ("2024-03-04T14:21:06+25:00", None),
+    ("2024-02-29T23:59:59.999999Z", dt.datetime(2024, 2, 29, 23, 59, 59, 999999)),
     ("01/02/2024 10:00", None),
     ("n/a", None),
     ("0", None),
