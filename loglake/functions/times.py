@@ -33,3 +33,8 @@ def utc_wall_clock(ts: Column | str) -> Column:
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """later - earlier in seconds, fractional (microsecond precision)."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / 1_000_000.0
+
+
+def hours_between(later: Column | str, earlier: Column | str) -> Column:
+    """later - earlier in hours, fractional: one division of the exact microsecond difference."""
+    return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / 3_600_000_000.0

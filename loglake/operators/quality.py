@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.keys import landing_stamp
-from loglake.functions.times import seconds_between
+from loglake.functions.times import hours_between
 from loglake.functions.parsing import error_flag, parse_status, parse_timestamp
 from loglake.operators.cleaning import readable_records, with_clean_logs
 
@@ -135,7 +135,7 @@ def late_records(clean: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
     stamped = clean.where(F.col("timestamp").isNotNull()).select(
         "file_key", "line_no", "timestamp", landing_stamp("file_key").alias("landing_stamp")
     )
-    lag_hours = seconds_between("landing_stamp", "timestamp") / 3600.0
+    lag_hours = hours_between("landing_stamp", "timestamp")
     return (
         stamped.where(F.col("landing_stamp").isNotNull())
         .withColumn("lag_hours", lag_hours)
