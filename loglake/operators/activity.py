@@ -85,12 +85,15 @@ def top_error_users(clean: DataFrame, k: int = 10) -> DataFrame:
 
 
 def status_class_mix(clean: DataFrame) -> DataFrame:
-    """Rows, errors and share of all clean rows per status class."""
-    total = clean.agg(F.count(F.lit(1))).scalar()
+    """Rows, errors and share of all clean rows per status class.
+
+    The share's denominator is summed over the aggregated classes (at most
+    seven rows), so the data is scanned once.
+    """
     return (
         clean.groupBy(status_class("status_code").alias("class"))
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_error").alias("errors"))
-        .withColumn("share", F.col("rows") / total)
+        .withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
     )
 
 
@@ -128,64 +131,56 @@ def user_sessions(clean: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
     A row starts a session when it comes more than the gap after the user's
     previous row; equal timestamps stay together; repeated rows each count.
 
-    The work is spread over (user, time bucket) partitions rather than one
-    partition per user, so a user holding a large share of all rows does not
-    become one huge task:
-
-    1. rows are pre-aggregated per (user, instant);
-    2. within each (user, bucket), ``lag`` finds the gap to the previous row;
-    3. a small per-bucket summary (first and last instant, last start found
-       inside) is scanned per user in bucket order to decide whether each
-       bucket's first row opens a session and which session is still open
-       when the bucket begins;
-    4. each row's session start is the latest start at or before it: a running
-       maximum inside the bucket, else the start carried in from earlier
-       buckets.
+    Two stages, so a user holding a large share of all rows never becomes one
+    task:
+
+    1. the rows are shuffled once, by (user, time bucket); inside each bucket
+       a ``lag`` finds the gaps and cuts the bucket into segments, which are
+       aggregated in place (first and last instant, events, errors);
+    2. the segments, one table much smaller than the rows, are merged per
+       user across bucket borders: a segment continues the previous one when
+       it starts within the gap of that one's end.
+
+    A user has at most one segment per session plus one per bucket it touches,
+    so stage 2 grows with time spanned, not with the user's row count.
     """
     gap = gap_seconds * 1_000_000
     bucket = bucket_seconds * 1_000_000
     events = (
         clean.where(F.col("timestamp").isNotNull())
-        .groupBy("user_id", F.unix_micros("timestamp").alias("t"))
-        .agg(F.count(F.lit(1)).alias("events"), F.count_if("is_error").alias("errors"))
+        .select("user_id", F.unix_micros("timestamp").alias("t"), "is_error")
         .withColumn("bucket", F.floor(F.col("t") / bucket))
     )
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
-    stepped = events.withColumn("prev_t", F.lag("t").over(in_bucket))
-    inner_start = F.col("prev_t").isNotNull() & (F.col("t") - F.col("prev_t") > gap)
-
-    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
-    buckets = (
-        stepped.groupBy("user_id", "bucket")
+    opens = F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > gap)
+    segments = (
+        events.withColumn("prev_t", F.lag("t").over(in_bucket))
+        .withColumn(
+            "segment",
+            F.max(F.when(opens, F.col("t"))).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        )
+        .groupBy("user_id", "bucket", "segment")
         .agg(
-            F.min("t").alias("first_t"),
             F.max("t").alias("last_t"),
-            F.max(F.when(inner_start, F.col("t"))).alias("last_inner_start"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_if("is_error").alias("errors"),
         )
-        .withColumn("prev_last_t", F.lag("last_t").over(by_bucket))
-        .withColumn("opens", F.col("prev_last_t").isNull() | (F.col("first_t") - F.col("prev_last_t") > gap))
+    )
+    by_user = Window.partitionBy("user_id").orderBy("segment")
+    starts_session = F.col("prev_last_t").isNull() | (F.col("segment") - F.col("prev_last_t") > gap)
+    return (
+        segments.withColumn("prev_last_t", F.lag("last_t").over(by_user))
         .withColumn(
-            "last_start", F.coalesce("last_inner_start", F.when(F.col("opens"), F.col("first_t")))
+            "session",
+            F.sum(starts_session.cast("int")).over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         )
-        .withColumn(
-            "carried_start",
-            F.last("last_start", ignorenulls=True).over(
-                by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-            ),
+        .groupBy("user_id", "session")
+        .agg(
+            F.min("segment").alias("start_t"),
+            F.max("last_t").alias("end_t"),
+            F.sum("events").alias("events"),
+            F.sum("errors").alias("errors"),
         )
-        .select("user_id", "bucket", "opens", "carried_start")
-    )
-    is_start = F.when(F.col("prev_t").isNull(), F.col("opens")).otherwise(F.col("t") - F.col("prev_t") > gap)
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (
-        stepped.join(buckets, ["user_id", "bucket"])
-        .withColumn("is_start", is_start)
-        .withColumn("run_start", F.max(F.when(F.col("is_start"), F.col("t"))).over(running))
-        .withColumn("start_t", F.coalesce("run_start", "carried_start"))
-    )
-    return (
-        rows.groupBy("user_id", "start_t")
-        .agg(F.max("t").alias("end_t"), F.sum("events").alias("events"), F.sum("errors").alias("errors"))
         .select(
             "user_id",
             F.timestamp_micros("start_t").alias("session_start"),

@@ -53,14 +53,14 @@ def approx_heavy_users(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Users holding at least ``share`` of all clean rows, with their row counts.
 
     Per-user counts come from one partially aggregated shuffle; the total is a
-    scalar subquery, so no row of the data passes through the driver.  The
-    counts are exact, well inside the tolerance of a heavy-hitter report.
+    scalar subquery over those counts, whose shuffle Spark reuses, so no row
+    of the data passes through the driver.  The counts are exact, well inside
+    the tolerance of a heavy-hitter report.
     """
-    total = clean.agg(F.count(F.lit(1))).scalar()
-    return (
-        user_volumes(clean)
-        .where(F.col("rows") >= total * F.lit(share))
-        .select("user_id", F.col("rows").alias("rows_estimate"))
+    volumes = user_volumes(clean)
+    total = volumes.agg(F.sum("rows")).scalar()
+    return volumes.where(F.col("rows") >= total * F.lit(share)).select(
+        "user_id", F.col("rows").alias("rows_estimate")
     )
 
 

@@ -8,7 +8,7 @@ reported instead of silently losing data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.keys import landing_key
@@ -20,10 +20,15 @@ def landing_keys(requests: DataFrame) -> DataFrame:
 
 
 def with_collisions(requests: DataFrame) -> DataFrame:
-    """Requested files with their key and how many requested files share that key."""
-    return requests.withColumn("key", landing_key("source_path", "requested_at")).withColumn(
-        "sharing", F.count(F.lit(1)).over(Window.partitionBy("key"))
-    )
+    """Requested files with their key and how many requested files share that key.
+
+    The counts are a grouped aggregate joined back on the key, so a key that
+    many files share is split by adaptive skew handling rather than held by
+    one window partition.
+    """
+    keyed = requests.withColumn("key", landing_key("source_path", "requested_at"))
+    sharing = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("sharing"))
+    return keyed.join(sharing, "key")
 
 
 def landing_key_collisions(requests: DataFrame) -> DataFrame:
