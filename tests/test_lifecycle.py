@@ -18,6 +18,7 @@ HEADER = "log_id,timestamp,user_id,action,status_code\n"
 
 
 def lines(prefix: str, n: int, status: int = 200, user: str | None = "u1") -> str:
+    """Made-up log lines for the test."""
     body = "".join(f"{prefix}{i},2024-03-0{1 + i % 9} 10:00:00,{user or ''},View,{status + i % 2}\n" for i in range(n))
     return HEADER + body
 

@@ -45,6 +45,7 @@ def brute_sessions(events):
 
 
 def made_up_events():
+    """Events made up for the test: a bursty hot user, gaps right at the threshold, padded users."""
     rng = random.Random(7)
     events = []
     t = BASE

@@ -25,6 +25,7 @@ def put(root: str, key: str, text: str, age_days: float = 0) -> None:
 
 
 def wave(prefix: str, day: int, n: int, hour: int = 10) -> str:
+    """Made-up log lines for the test, one of them without a user."""
     rows = [f"{prefix}{i},2024-03-{day:02d} {hour:02d}:{i % 60:02d}:00,u{i % 3},View,{200 if i % 4 else 500}\n"
             for i in range(n)]
     rows.append(f"{prefix}x,2024-03-{day:02d} {hour:02d}:00:00,,view,200\n")
