@@ -34,8 +34,14 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 FILE_METRICS = "landing_files"
 RUN_METRICS = "landing_run"
 
+# Files per micro-batch: a large backlog is taken in several bounded batches,
+# each committed on its own, instead of one batch over every pending file.
+MAX_FILES_PER_TRIGGER = 10_000
 
-def landing_stream(spark: SparkSession, zones: Zones, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def landing_stream(
+    spark: SparkSession, zones: Zones, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Raw text lines of new landing files, with the source file path attached."""
     options = {"maxFileAge": NO_AGE_LIMIT, "latestFirst": "false"}
     if max_files_per_trigger:
@@ -44,7 +50,9 @@ def landing_stream(spark: SparkSession, zones: Zones, max_files_per_trigger: int
     return lines.withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def clean_stream(spark: SparkSession, zones: Zones, max_files_per_trigger: int | None = None) -> DataFrame:
+def clean_stream(
+    spark: SparkSession, zones: Zones, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
     """Clean records of new landing files, observed per micro-batch.
 
     Each micro-batch reports observed metrics: ``landing_files``, the files
@@ -88,17 +96,24 @@ def _summarise(query) -> IngestRun:
     return run
 
 
-def ingest_new(spark: SparkSession, zones: Zones, output: str, checkpoint: str) -> IngestRun:
+def ingest_new(
+    spark: SparkSession,
+    zones: Zones,
+    output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+) -> IngestRun:
     """Clean every landing file not taken before and append it to ``output``.
 
     ``output`` is a Parquet folder of its own, partitioned by status_code,
     written by the file sink: a micro-batch's files become visible only when
     its entry is committed in ``output/_spark_metadata``, so a failed or
     retried batch never shows twice and readers of the folder see each file's
-    rows exactly once.  Returns what this run appended.
+    rows exactly once.  A backlog is taken in micro-batches of at most
+    ``max_files_per_trigger`` files.  Returns what this run appended.
     """
     query = (
-        clean_stream(spark, zones)
+        clean_stream(spark, zones, max_files_per_trigger)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("status_code")

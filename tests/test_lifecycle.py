@@ -151,6 +151,25 @@ def test_archive_retry_completes_a_partial_move(spark, lake_root):
     assert again == report
 
 
+def test_drain_reports_a_failed_move_and_a_retry_finishes_it(spark, lake_root):
+    zones = Zones(lake_root)
+    for i in range(3):
+        put(lake_root, f"raw/logs/m{i}.csv", lines(f"m{i}-", 2))
+    os.makedirs(os.path.join(lake_root, "archive/logs/m1.csv/blocker"))  # a folder where a file must go
+    with pytest.raises(batch.ArchiveIncomplete) as failure:
+        batch.drain(spark, zones)
+    statuses = {r.key: r.status for r in failure.value.report.collect()}
+    assert statuses == {"raw/logs/m0.csv": "moved", "raw/logs/m1.csv": "failed", "raw/logs/m2.csv": "moved"}
+    assert os.path.exists(os.path.join(lake_root, "raw/logs/m1.csv"))
+    assert batch.read_processed(spark, zones.processed).count() == 6
+    os.rmdir(os.path.join(lake_root, "archive/logs/m1.csv/blocker"))
+    os.rmdir(os.path.join(lake_root, "archive/logs/m1.csv"))
+    manifest = failure.value.manifest
+    retried = {r.key: r.status for r in archive_files(spark, manifest, zones).collect()}
+    assert set(retried.values()) == {"moved"}
+    assert files_under(lake_root, "raw/logs") == {}
+
+
 def test_land_files_isolates_failures_and_refuses_collisions(spark, tmp_path):
     sources = str(tmp_path / "local")
     zones = Zones(str(tmp_path / "lake"))

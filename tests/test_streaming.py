@@ -51,6 +51,16 @@ def test_ingest_takes_each_file_once_across_idle_runs_and_restarts(spark, tmp_pa
     assert streamed == batched
 
 
+def test_backlog_is_taken_in_bounded_batches(spark, tmp_path):
+    zones = Zones(str(tmp_path / "lake"))
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "cp")
+    for i in range(5):
+        put(zones.root, f"raw/logs/f{i}.csv", wave(f"f{i}-", 1 + i, 3))
+    run = ingest.ingest_new(spark, zones, output, checkpoint, max_files_per_trigger=2)
+    assert (run.batches, run.files, run.rows) == (3, 5, 15)
+    assert batch.read_processed(spark, output).count() == 15
+
+
 def test_running_status_counts_never_double_count(spark, tmp_path):
     zones = Zones(str(tmp_path / "lake"))
     output, checkpoint = str(tmp_path / "out"), str(tmp_path / "cp")
