@@ -172,6 +172,11 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.user_sessions(_clean(spark, tables_dir))
 
 
+def error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours whose error rate is at least twice their day's."""
+    return activity.error_bursts(_clean(spark, tables_dir))
+
+
 # Skew estimates -------------------------------------------------------------
 
 def approx_daily_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,6 +236,11 @@ def processed_partition_sizes(spark: SparkSession, tables_dir: str) -> DataFrame
     return lake.processed_partition_sizes(read_lake_objects(spark, tables_dir))
 
 
+def landing_progress_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending against archived landing files per landing day."""
+    return lake.landing_progress_by_day(read_lake_objects(spark, tables_dir))
+
+
 def drain_schedule_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files each scheduled drain run takes, per non-idle run."""
     assigned = lake.assign_files_to_runs(_manifest(spark, tables_dir), read_drain_runs(spark, tables_dir))

@@ -191,6 +191,38 @@ def user_sessions(clean: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
     )
 
 
+def error_bursts(clean: DataFrame, factor: float = 2.0, min_errors: int = 5) -> DataFrame:
+    """UTC hours whose error rate is at least ``factor`` times their day's rate.
+
+    Incident triage: an hour qualifies with at least ``min_errors`` errors and
+    errors/rows >= factor * (day's errors / day's rows).  The day totals are a
+    window over the hourly aggregate (at most 24 rows per day), so the data
+    is scanned and shuffled once.  The comparison is made on products of
+    counts, so it is exact.
+    """
+    hourly = (
+        clean.where(F.col("timestamp").isNotNull())
+        .groupBy(utc_hour("timestamp").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_error").alias("errors"))
+    )
+    day = Window.partitionBy(utc_day("hour"))
+    return (
+        hourly.withColumn("day_rows", F.sum("rows").over(day))
+        .withColumn("day_errors", F.sum("errors").over(day))
+        .where(
+            (F.col("errors") >= min_errors)
+            & (F.col("errors") * F.col("day_rows") >= F.lit(factor) * F.col("day_errors") * F.col("rows"))
+        )
+        .select(
+            "hour",
+            "rows",
+            "errors",
+            (F.col("errors") / F.col("rows")).alias("error_rate"),
+            (F.col("day_errors") / F.col("day_rows")).alias("day_error_rate"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) over the view log_records.
 STATUS_PARTITION_COUNTS_SQL = with_clean_logs("""
 SELECT status_code, count(*) AS rows, count(*) FILTER (WHERE is_error) AS errors
@@ -262,3 +294,14 @@ FROM (
         FROM clean_logs WHERE timestamp IS NOT NULL))
 GROUP BY user_id, session_no
 """)
+
+ERROR_BURSTS_SQL = with_clean_logs("""
+SELECT hour, rows, errors, errors::DOUBLE / rows AS error_rate, day_errors::DOUBLE / day_rows AS day_error_rate
+FROM (
+  SELECT *, sum(rows) OVER (PARTITION BY CAST(hour AS DATE)) AS day_rows,
+            sum(errors) OVER (PARTITION BY CAST(hour AS DATE)) AS day_errors
+  FROM (SELECT date_trunc('hour', timestamp) AS hour, count(*) AS rows,
+               count(*) FILTER (WHERE is_error) AS errors
+        FROM clean_logs WHERE timestamp IS NOT NULL GROUP BY 1))
+WHERE errors >= 5 AND errors * day_rows >= 2.0 * day_errors * rows
+""")

@@ -110,6 +110,34 @@ def processed_partition_sizes(listing: DataFrame) -> DataFrame:
     )
 
 
+def landing_progress_by_day(listing: DataFrame) -> DataFrame:
+    """Per UTC day of landing stamp: files and bytes still pending against those archived.
+
+    Pending files follow the manifest rule below ``raw/logs/``; archived ones
+    the same rule below ``archive/logs/``.  Keys without a valid stamp are
+    left out.  Shows how far the drain is behind, day by day, from one scan
+    of the listing.
+    """
+    non_empty = F.col("size_bytes") > 0
+    state = (
+        F.when(is_pending_key("object_key", RAW_PREFIX) & non_empty, F.lit("pending"))
+        .when(is_pending_key("object_key", ARCHIVE_PREFIX) & non_empty, F.lit("archived"))
+    )
+    pending = F.col("state") == "pending"
+    archived = F.col("state") == "archived"
+    return (
+        listing.select(state.alias("state"), utc_day(landing_stamp("object_key")).alias("day"), "size_bytes")
+        .where(F.col("state").isNotNull() & F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(
+            F.count_if(pending).alias("pending_files"),
+            F.coalesce(F.sum(F.when(pending, F.col("size_bytes"))), F.lit(0)).alias("pending_bytes"),
+            F.count_if(archived).alias("archived_files"),
+            F.coalesce(F.sum(F.when(archived, F.col("size_bytes"))), F.lit(0)).alias("archived_bytes"),
+        )
+    )
+
+
 def assign_files_to_runs(manifest: DataFrame, runs: DataFrame) -> DataFrame:
     """Give each pending file the first run that starts at or after its arrival.
 
@@ -228,3 +256,22 @@ PENDING_WAIT_TIMES_SQL = with_pending(f"""
 SELECT key, run_id, modified_at, started_at, epoch_us(started_at - modified_at) / 1e6 AS wait_seconds
 FROM ({_ASSIGNED_SQL})
 """)
+
+LANDING_PROGRESS_BY_DAY_SQL = r"""
+SELECT CAST(stamp AS DATE) AS day,
+       count(*) FILTER (WHERE state = 'pending') AS pending_files,
+       coalesce(sum(size_bytes) FILTER (WHERE state = 'pending'), 0) AS pending_bytes,
+       count(*) FILTER (WHERE state = 'archived') AS archived_files,
+       coalesce(sum(size_bytes) FILTER (WHERE state = 'archived'), 0) AS archived_bytes
+FROM (
+  SELECT size_bytes,
+    CASE WHEN regexp_matches(object_key, '(\d{8}_\d{6})\.[^.]*$')
+      THEN try_strptime(regexp_extract(object_key, '(\d{8}_\d{6})\.[^.]*$', 1), '%Y%m%d_%H%M%S') END AS stamp,
+    CASE WHEN size_bytes > 0 AND ends_with(object_key, '.csv') AND starts_with(object_key, 'raw/logs/')
+              AND NOT regexp_matches(substr(object_key, 10), '(^|/)[_.]') THEN 'pending'
+         WHEN size_bytes > 0 AND ends_with(object_key, '.csv') AND starts_with(object_key, 'archive/logs/')
+              AND NOT regexp_matches(substr(object_key, 14), '(^|/)[_.]') THEN 'archived' END AS state
+  FROM lake_objects)
+WHERE state IS NOT NULL AND stamp IS NOT NULL
+GROUP BY 1
+"""

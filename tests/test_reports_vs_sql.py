@@ -45,6 +45,8 @@ REPORTS = {
     "action_status_rollup": (jobs.action_status_rollup, activity.ACTION_STATUS_ROLLUP_SQL),
     "new_users_by_day": (jobs.new_users_by_day, activity.NEW_USERS_BY_DAY_SQL),
     "user_sessions": (jobs.user_sessions, activity.USER_SESSIONS_SQL),
+    "error_bursts": (jobs.error_bursts, activity.ERROR_BURSTS_SQL),
+    "landing_progress_by_day": (jobs.landing_progress_by_day, lake.LANDING_PROGRESS_BY_DAY_SQL),
     "approx_heavy_users": (jobs.approx_heavy_users, approx.APPROX_HEAVY_USERS_SQL),
     "landing_manifest": (jobs.landing_manifest, lake.PENDING_FILES_SQL),
     "pending_file_count": (jobs.pending_file_count, lake.PENDING_FILE_COUNT_SQL),
