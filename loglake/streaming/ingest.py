@@ -42,8 +42,14 @@ MAX_FILES_PER_TRIGGER = 10_000
 def landing_stream(
     spark: SparkSession, zones: Zones, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Raw text lines of new landing files, with the source file path attached."""
-    options = {"maxFileAge": NO_AGE_LIMIT, "latestFirst": "false"}
+    """Raw text lines of new landing files, with the source file path attached.
+
+    ``recursiveFileLookup`` turns off partition inference over each batch's
+    file list.  Without it, a batch holding a file whose name has glob
+    characters (such as ``[``) lists the batch's other files twice.  The
+    ``*.csv`` pattern still keeps subfolders out.
+    """
+    options = {"maxFileAge": NO_AGE_LIMIT, "latestFirst": "false", "recursiveFileLookup": "true"}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     lines = stream_text_lines(spark, landing_glob(zones), **options)

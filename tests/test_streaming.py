@@ -51,6 +51,19 @@ def test_ingest_takes_each_file_once_across_idle_runs_and_restarts(spark, tmp_pa
     assert streamed == batched
 
 
+def test_names_with_glob_characters_are_read_once(spark, tmp_path):
+    zones = Zones(str(tmp_path / "lake"))
+    output, checkpoint = str(tmp_path / "out"), str(tmp_path / "cp")
+    for name in ("a.csv", "b c.csv", "export p00 [63]_20240319_004718.csv", "q{1}.csv"):
+        put(zones.root, f"raw/logs/{name}", wave(name[:1], 1, 4))
+    put(zones.root, "raw/logs/sub/n.csv", wave("n", 1, 4))
+    run = ingest.ingest_new(spark, zones, output, checkpoint)
+    assert (run.files, run.rows) == (4, 16)
+    streamed = sorted(map(tuple, batch.read_processed(spark, output).collect()))
+    batched = sorted(map(tuple, clean(scan_landing(spark, zones)).select(*CLEAN_COLUMNS).collect()))
+    assert streamed == batched and len(streamed) == 16
+
+
 def test_backlog_is_taken_in_bounded_batches(spark, tmp_path):
     zones = Zones(str(tmp_path / "lake"))
     output, checkpoint = str(tmp_path / "out"), str(tmp_path / "cp")
