@@ -52,14 +52,16 @@ def transfer(
     dst_root: str,
     keep_source: bool,
     purpose: str,
+    files: int | None = None,
 ) -> DataFrame:
     """Copy (``keep_source``) or move each ``src`` key to its ``dst`` key.
 
     ``pairs`` has columns src and dst, keys relative to the two roots, and
     optionally ``tag`` (carried into the report to tell rows apart) and
     ``error`` (rows with one are reported as failed without being touched).
-    Returns the frozen report (tag, src, dst, status, error), status
-    'landed'/'moved' or 'failed'.  The report is written below the checkpoint
+    ``files`` is the number of pairs when the caller knows it (it sizes the
+    tasks; otherwise it is counted).  Returns the frozen report (tag, src,
+    dst, status, error), status 'landed'/'moved' or 'failed'.  The report is written below the checkpoint
     root before it is returned, so later actions read it instead of running
     the transfers again.
     """
@@ -132,13 +134,14 @@ def transfer(
                 {"tag": batch["tag"], "src": batch["src"], "dst": batch["dst"], "status": statuses, "error": errors}
             )
 
-    files = pairs.count()
+    if files is None:
+        files = pairs.count()
     report_path = work_dir(spark, purpose)
     _spread(pairs, spark, files).mapInPandas(run, TRANSFER_REPORT_SCHEMA).write.parquet(report_path)
     return spark.read.parquet(report_path)
 
 
-def archive_files(spark: SparkSession, manifest: DataFrame, zones: Zones) -> DataFrame:
+def archive_files(spark: SparkSession, manifest: DataFrame, zones: Zones, files: int | None = None) -> DataFrame:
     """Move every file of a frozen manifest to its archive key, bytes unchanged.
 
     Returns one row per manifest file: key, archive_key, status ('moved' or
@@ -146,7 +149,7 @@ def archive_files(spark: SparkSession, manifest: DataFrame, zones: Zones) -> Dat
     failure completes the move; files already moved count as moved.
     """
     pairs = manifest.select(F.col("key").alias("src"), archive_key_expr("key").alias("dst"))
-    report = transfer(spark, pairs, zones.root, zones.root, keep_source=False, purpose="archive-report")
+    report = transfer(spark, pairs, zones.root, zones.root, keep_source=False, purpose="archive-report", files=files)
     return report.select(F.col("src").alias("key"), F.col("dst").alias("archive_key"), "status", "error")
 
 
