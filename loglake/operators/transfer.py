@@ -19,6 +19,8 @@ nothing of this package on their path.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from loglake.functions.keys import archive_key as archive_key_expr
 from loglake.functions.keys import landing_key
 from loglake.schema import Zones
 from loglake.session import work_dir
+from loglake.sources.listing import list_objects
 
 TRANSFER_REPORT_SCHEMA = "tag string, src string, dst string, status string, error string"
 
@@ -184,3 +187,30 @@ def land_files(spark: SparkSession, requests: DataFrame, source_root: str, zones
         "status",
         "error",
     )
+
+
+def land_matching(
+    spark: SparkSession,
+    source_root: str,
+    pattern: str,
+    zones: Zones,
+    stamp: dt.datetime | None = None,
+    request_id: int = 0,
+) -> DataFrame:
+    """Land every file directly in ``source_root`` whose name matches ``pattern``.
+
+    All files of the call share one stamp: ``stamp``, or the current instant
+    (UTC).  The files are listed by Spark (``binaryFile`` with a name filter,
+    no content read) and copied by :func:`land_files`, with its per-file
+    report.  No matching file, or a missing folder, gives an empty report and
+    touches nothing.
+    """
+    instant = stamp or dt.datetime.now(dt.timezone.utc)
+    source = Zones(source_root)
+    listed = list_objects(spark, source, "", recursive=False, name_pattern=pattern)
+    requests = listed.select(
+        F.lit(request_id).cast("bigint").alias("request_id"),
+        F.col("object_key").alias("source_path"),
+        F.lit(instant).cast("timestamp").alias("requested_at"),
+    )
+    return land_files(spark, requests, source_root, zones)

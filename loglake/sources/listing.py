@@ -33,16 +33,24 @@ def _root_in_listing(root: str) -> str:
     return os.path.abspath(root).rstrip("/")
 
 
-def list_objects(spark: SparkSession, zones: Zones, prefix: str) -> DataFrame:
-    """Every visible file below ``prefix`` at any depth; empty when the folder is missing."""
+def list_objects(
+    spark: SparkSession,
+    zones: Zones,
+    prefix: str,
+    recursive: bool = True,
+    name_pattern: str | None = None,
+) -> DataFrame:
+    """Every visible file below ``prefix``; empty when the folder is missing.
+
+    ``recursive`` descends into subfolders; ``name_pattern`` keeps only file
+    names matching that glob (such as ``*.csv``).
+    """
     root = _root_in_listing(zones.root)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    if name_pattern:
+        reader = reader.option("pathGlobFilter", name_pattern)
     try:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(zones.path(prefix))
-            .select("path", "length", "modificationTime")
-        )
+        files = reader.load(zones.path(prefix)).select("path", "length", "modificationTime")
         files.schema  # resolve the path now, so a missing folder is reported here
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):

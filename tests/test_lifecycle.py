@@ -194,6 +194,33 @@ def test_land_files_isolates_failures_and_refuses_collisions(spark, tmp_path):
     assert os.path.exists(os.path.join(sources, "in/logs.csv"))
 
 
+def test_land_matching_stamps_one_call_and_ignores_other_names(spark, tmp_path):
+    from loglake.operators.transfer import land_matching
+
+    sources = str(tmp_path / "local")
+    zones = Zones(str(tmp_path / "lake"))
+    stamp = dt.datetime(2024, 2, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
+    assert land_matching(spark, sources, "*.csv", zones, stamp).count() == 0  # no folder: nothing to do
+    put(sources, "logs.csv", b"x,y\n")
+    put(sources, "a.b.csv", b"1")
+    put(sources, "notes.txt", b"skip")
+    put(sources, "sub/deep.csv", b"skip")
+    report = {r.source_path: (r.key, r.status) for r in land_matching(spark, sources, "*.csv", zones, stamp).collect()}
+    assert report == {
+        "logs.csv": ("raw/logs/logs_20240201_120000.csv", "landed"),
+        "a.b.csv": ("raw/logs/a.b_20240201_120000.csv", "landed"),
+    }
+    assert sorted(files_under(zones.root, "raw/logs")) == sorted(k for k, _ in report.values())
+
+
+def test_ordered_preview_is_repeatable(spark, lake_root):
+    put(lake_root, "raw/logs/p.csv", lines("p", 30))
+    zones = Zones(lake_root)
+    batch.run_batch_etl(spark, zones)
+    first = [r.log_id for r in batch.preview_frame(spark, zones.processed, 5, ["log_id"]).collect()]
+    assert first == sorted(f"p{i}" for i in range(30))[:5]
+
+
 def test_backfill_rebuilds_the_drained_output(spark, lake_root, tmp_path):
     zones = Zones(lake_root)
     for i in range(3):
