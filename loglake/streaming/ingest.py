@@ -38,6 +38,16 @@ RUN_METRICS = "landing_run"
 # each committed on its own, instead of one batch over every pending file.
 MAX_FILES_PER_TRIGGER = 10_000
 
+# Progress updates a query keeps: a run's volumes are summed over all of its
+# micro-batches, so enough of them must be kept for the largest backlog.
+PROGRESS_UPDATES_KEPT = 100_000
+
+
+def _keep_progress(spark: SparkSession) -> None:
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    if int(spark.conf.get(key, "100")) < PROGRESS_UPDATES_KEPT:
+        spark.conf.set(key, str(PROGRESS_UPDATES_KEPT))
+
 
 def landing_stream(
     spark: SparkSession, zones: Zones, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
@@ -118,6 +128,7 @@ def ingest_new(
     rows exactly once.  A backlog is taken in micro-batches of at most
     ``max_files_per_trigger`` files.  Returns what this run appended.
     """
+    _keep_progress(spark)
     query = (
         clean_stream(spark, zones, max_files_per_trigger)
         .writeStream.format("parquet")
@@ -142,6 +153,7 @@ def running_status_counts(spark: SparkSession, zones: Zones, output: str, checkp
     def publish(counts: DataFrame, batch_id: int) -> None:
         counts.write.mode("overwrite").parquet(output)
 
+    _keep_progress(spark)
     counts = clean_stream(spark, zones).groupBy("status_code").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("is_error").alias("errors")
     )
@@ -164,6 +176,7 @@ def dedup_log_ids(spark: SparkSession, zones: Zones, output: str, checkpoint: st
     triggers and restarts; the file sink appends the first row seen per id.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    _keep_progress(spark)
     deduped = clean_stream(spark, zones).where(F.col("log_id").isNotNull()).dropDuplicates(["log_id"])
     query = (
         deduped.writeStream.format("parquet")
@@ -187,6 +200,7 @@ def hourly_errors_with_watermark(
     to the open hours.  Rows without a timestamp cannot be placed and are
     left out.
     """
+    _keep_progress(spark)
     hourly = (
         clean_stream(spark, zones)
         .where(F.col("timestamp").isNotNull())
