@@ -213,6 +213,17 @@ def test_land_matching_stamps_one_call_and_ignores_other_names(spark, tmp_path):
     assert sorted(files_under(zones.root, "raw/logs")) == sorted(k for k, _ in report.values())
 
 
+def test_batch_etl_quarantines_lines_without_a_user(spark, lake_root, tmp_path):
+    zones = Zones(lake_root)
+    put(lake_root, "raw/logs/q.csv", HEADER + "k1,2024-03-01,u1,view,200\nk2,2024-03-01,,VIEW,404.0\nk3,bad,,x,\n")
+    result = batch.run_batch_etl(spark, zones, quarantine_path=str(tmp_path / "quarantine"))
+    assert [r.log_id for r in result.processed.collect()] == ["k1"]
+    held = sorted(spark.read.parquet(str(tmp_path / "quarantine")).collect(), key=lambda r: r.log_id)
+    assert [(r.log_id, r.timestamp, r.action, r.status_code) for r in held] == [
+        ("k2", "2024-03-01", "VIEW", "404.0"), ("k3", "bad", "x", None)]
+    assert all(r.source_file.endswith("/raw/logs/q.csv") for r in held)
+
+
 def test_ordered_preview_is_repeatable(spark, lake_root):
     put(lake_root, "raw/logs/p.csv", lines("p", 30))
     zones = Zones(lake_root)
