@@ -1,6 +1,6 @@
 """Run one loglake job from the command line (for spark-submit or a scheduler's task).
 
-    spark-submit --py-files loglake.zip -m loglake etl     <lake-root>
+    spark-submit --py-files loglake.zip loglake/__main__.py etl <lake-root>
     python -m loglake drain   <lake-root>
     python -m loglake ingest  <lake-root> <output> <checkpoint>
     python -m loglake backfill <lake-root> <output>
