@@ -50,7 +50,10 @@ def _keep_progress(spark: SparkSession) -> None:
 
 
 def landing_stream(
-    spark: SparkSession, zones: Zones, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+    spark: SparkSession,
+    zones: Zones,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    **source_options: str,
 ) -> DataFrame:
     """Raw text lines of new landing files, with the source file path attached.
 
@@ -62,12 +65,16 @@ def landing_stream(
     options = {"maxFileAge": NO_AGE_LIMIT, "latestFirst": "false", "recursiveFileLookup": "true"}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    options.update(source_options)
     lines = stream_text_lines(spark, landing_glob(zones), **options)
     return lines.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def clean_stream(
-    spark: SparkSession, zones: Zones, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
+    spark: SparkSession,
+    zones: Zones,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    **source_options: str,
 ) -> DataFrame:
     """Clean records of new landing files, observed per micro-batch.
 
@@ -75,7 +82,7 @@ def clean_stream(
     whose lines it read, and ``landing_run``, the clean rows and errors it
     produced.  They are computed inside the same job that writes the batch.
     """
-    lines = landing_stream(spark, zones, max_files_per_trigger).observe(
+    lines = landing_stream(spark, zones, max_files_per_trigger, **source_options).observe(
         FILE_METRICS, F.size(F.collect_set("source_file")).alias("files")
     )
     cleaned = clean(type_fields(lines))
@@ -118,6 +125,7 @@ def ingest_new(
     output: str,
     checkpoint: str,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    clean_source_archive: str | None = None,
 ) -> IngestRun:
     """Clean every landing file not taken before and append it to ``output``.
 
@@ -127,11 +135,17 @@ def ingest_new(
     retried batch never shows twice and readers of the folder see each file's
     rows exactly once.  A backlog is taken in micro-batches of at most
     ``max_files_per_trigger`` files.  Returns what this run appended.
+
+    The source keeps listing ``raw/logs/``, so a landing zone that only grows
+    makes every trigger list more.  ``clean_source_archive`` (a folder outside
+    the landing zone) has Spark move files there once a later batch has
+    committed them (the file source's ``cleanSource=archive``).
     """
     _keep_progress(spark)
+    cleanup = {"cleanSource": "archive", "sourceArchiveDir": clean_source_archive} if clean_source_archive else {}
+    lines = clean_stream(spark, zones, max_files_per_trigger, **cleanup)
     query = (
-        clean_stream(spark, zones, max_files_per_trigger)
-        .writeStream.format("parquet")
+        lines.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("status_code")
         .option("checkpointLocation", checkpoint)

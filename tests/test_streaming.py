@@ -112,3 +112,17 @@ def test_hourly_watermark_closes_hours_and_drops_late_rows(spark, tmp_path):
     assert rows[10] == (2, 1)  # the late c1 arrived after 10:00-11:00 was closed
     assert rows[14] == (1, 0)
     assert 18 not in rows  # still open: the watermark has not passed it
+
+
+def test_clean_source_moves_committed_files_out_of_the_landing_zone(spark, tmp_path):
+    zones = Zones(str(tmp_path / "lake"))
+    output, checkpoint, moved = str(tmp_path / "out"), str(tmp_path / "cp"), str(tmp_path / "moved")
+    put(zones.root, "raw/logs/a.csv", wave("a", 1, 3))
+    ingest.ingest_new(spark, zones, output, checkpoint, clean_source_archive=moved)
+    put(zones.root, "raw/logs/b.csv", wave("b", 2, 3))
+    ingest.ingest_new(spark, zones, output, checkpoint, clean_source_archive=moved)
+    put(zones.root, "raw/logs/c.csv", wave("c", 3, 3))
+    ingest.ingest_new(spark, zones, output, checkpoint, clean_source_archive=moved)
+    assert batch.read_processed(spark, output).count() == 9
+    left = sorted(os.listdir(os.path.join(zones.root, "raw/logs")))
+    assert "a.csv" not in left  # taken and committed by an earlier batch, then moved away
