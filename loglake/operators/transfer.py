@@ -43,7 +43,7 @@ def arrow_uri(uri: str) -> str:
 
 
 def _spread(df: DataFrame, spark: SparkSession, files: int) -> DataFrame:
-    """Spread per-file work over the cluster: about four files' worth of tasks per core."""
+    """Spread per-file work over the cluster: at most four tasks per core, never more tasks than files."""
     slots = max(1, spark.sparkContext.defaultParallelism) * 4
     return df.repartition(max(1, min(files, slots)))
 
@@ -64,9 +64,9 @@ def transfer(
     ``error`` (rows with one are reported as failed without being touched).
     ``files`` is the number of pairs when the caller knows it (it sizes the
     tasks; otherwise it is counted).  Returns the frozen report (tag, src,
-    dst, status, error), status 'landed'/'moved' or 'failed'.  The report is written below the checkpoint
-    root before it is returned, so later actions read it instead of running
-    the transfers again.
+    dst, status, error), status 'landed'/'moved' or 'failed'.  The report is
+    written below the checkpoint root before it is returned, so later actions
+    read it instead of running the transfers again.
     """
     src_base = arrow_uri(src_root.rstrip("/"))
     dst_base = arrow_uri(dst_root.rstrip("/"))
