@@ -99,3 +99,51 @@ def test_cleaning_is_idempotent(spark):
     twice = clean(once.drop("is_error"))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.where(F.col("is_error").isNull()).count() == 0
+
+
+KEY_PARTS = st.lists(st.text(alphabet="ab_.-[] ", min_size=0, max_size=5), min_size=1, max_size=3)
+SUFFIXES = st.sampled_from([".csv", ".CSV", ".txt", ".csv.gz", "", "/"])
+
+
+def python_pending(key: str) -> bool:
+    if not key.startswith("raw/logs/") or not key.endswith(".csv"):
+        return False
+    return not any(part.startswith(("_", ".")) for part in key[len("raw/logs/"):].split("/"))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["raw/logs/", "archive/logs/", "raw/"]), KEY_PARTS, SUFFIXES),
+                min_size=1, max_size=40))
+def test_pending_key_rule_matches_python(spark, cases):
+    from loglake.functions import is_pending_key
+
+    keys = [prefix + "/".join(parts) + suffix for prefix, parts, suffix in cases]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    assert [r[0] for r in df.select(is_pending_key("k")).collect()] == [python_pending(k) for k in keys]
+
+
+def python_stamp(key: str):
+    match = re.search(r"(\d{8}_\d{6})\.[^.]*\Z", key)
+    if not match:
+        return None
+    try:
+        return dt.datetime.strptime(match.group(1), "%Y%m%d_%H%M%S")
+    except ValueError:
+        return None
+
+
+STAMPS = st.one_of(
+    st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2099, 12, 31)).map(lambda d: d.strftime("%Y%m%d_%H%M%S")),
+    st.from_regex(r"\A\d{8}_\d{6}\Z", fullmatch=True),
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["raw/logs/a_", "raw/logs/x.y_", "p"]), STAMPS,
+                          st.sampled_from([".csv", ".csv.gz", "", ".", ".CSV"])), min_size=1, max_size=30))
+def test_landing_stamp_matches_python(spark, cases):
+    from loglake.functions import landing_stamp
+
+    keys = [prefix + stamp + suffix for prefix, stamp, suffix in cases]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    assert [r[0] for r in df.select(landing_stamp("k")).collect()] == [python_stamp(k) for k in keys]
