@@ -86,9 +86,9 @@ def test_null_timestamps_form_no_session(spark):
     assert [(r.events, r.errors) for r in rows] == [(1, 0)]
 
 
-@pytest.fixture(scope="module")
-def clean_sf(spark, data_root):
-    return clean_logs(read_log_records(spark, f"{data_root}/sf0.01")).cache()
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def clean_sf(spark, data_root, request):
+    return clean_logs(read_log_records(spark, f"{data_root}/{request.param}")).cache()
 
 
 def test_daily_distinct_estimate_within_five_percent(clean_sf):
