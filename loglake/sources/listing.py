@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from loglake.schema import LISTING_SCHEMA, Zones
+from loglake.sources.landing import escape_glob
 
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:")
 
@@ -50,7 +51,7 @@ def list_objects(
     if name_pattern:
         reader = reader.option("pathGlobFilter", name_pattern)
     try:
-        files = reader.load(zones.path(prefix)).select("path", "length", "modificationTime")
+        files = reader.load(escape_glob(zones.path(prefix))).select("path", "length", "modificationTime")
         files.schema  # resolve the path now, so a missing folder is reported here
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):

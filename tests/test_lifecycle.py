@@ -224,6 +224,17 @@ def test_batch_etl_quarantines_lines_without_a_user(spark, lake_root, tmp_path):
     assert all(r.source_file.endswith("/raw/logs/q.csv") for r in held)
 
 
+def test_a_root_with_spaces_and_brackets(spark, tmp_path):
+    root = str(tmp_path / "lake [prod] 1")
+    zones = Zones(root)
+    put(root, "raw/logs/a.csv", lines("a", 3))
+    put(root, "raw/logs/sub dir/b [2].csv", lines("b", 2, status=500))
+    run = batch.drain(spark, zones)
+    assert run.pending == 2 and run.processed.count() == 5
+    assert sorted(files_under(root, "archive/logs")) == ["archive/logs/a.csv", "archive/logs/sub dir/b [2].csv"]
+    assert batch.backfill(spark, zones, str(tmp_path / "re [built]")).count() == 5
+
+
 def test_ordered_preview_is_repeatable(spark, lake_root):
     put(lake_root, "raw/logs/p.csv", lines("p", 30))
     zones = Zones(lake_root)
