@@ -24,5 +24,24 @@ Layout:
 """
 
 from loglake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LOG_SCHEMA, RAW_TEXT_SCHEMA, Zones
+from loglake.operators.cleaning import clean, clean_logs
+from loglake.operators.transfer import archive_files, land_files, land_matching
+from loglake.plans.batch import backfill, drain, run_batch_etl
+from loglake.streaming.ingest import ingest_new
 
-__all__ = ["CLEAN_COLUMNS", "CLEAN_SCHEMA", "LOG_SCHEMA", "RAW_TEXT_SCHEMA", "Zones"]
+__all__ = [
+    "CLEAN_COLUMNS",
+    "CLEAN_SCHEMA",
+    "LOG_SCHEMA",
+    "RAW_TEXT_SCHEMA",
+    "Zones",
+    "archive_files",
+    "backfill",
+    "clean",
+    "clean_logs",
+    "drain",
+    "ingest_new",
+    "land_files",
+    "land_matching",
+    "run_batch_etl",
+]

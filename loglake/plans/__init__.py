@@ -1,0 +1 @@
+"""Composite batch dataflows: the ETL job, the drain, the backfill."""
