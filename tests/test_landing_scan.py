@@ -133,3 +133,17 @@ def test_empty_glob_raises(spark, lake_root):
     os.makedirs(os.path.join(lake_root, "raw/logs"), exist_ok=True)
     with pytest.raises(Exception, match="PATH_NOT_FOUND|Path does not exist"):
         scan_landing(spark, zones).collect()
+
+
+def test_crlf_line_ends_and_a_byte_order_mark(spark, lake_root):
+    zones = Zones(lake_root)
+    # made-up lines for the test, written the way a Windows exporter would
+    text = "\ufeff" "log_id,timestamp,user_id,action,status_code\r\nw1,2024-03-01 10:00:00,u1,VIEW,404\r\nw2,2024-03-01,u2,view,200\r\n"
+    path = os.path.join(lake_root, "raw/logs/win.csv")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    rows = {r.log_id: r for r in clean(scan_landing(spark, zones)).collect()}
+    assert set(rows) == {"w1", "w2"}
+    assert rows["w1"].status_code == 404 and rows["w1"].is_error
+    assert rows["w2"].status_code == 200 and rows["w2"].timestamp == dt.datetime(2024, 3, 1)
