@@ -64,3 +64,32 @@ def test_rollup_scans_once(spark, data_root):
     plan = plan_of(jobs.action_status_rollup(spark, f"{data_root}/sf0.01"))
     assert plan.count("FileScan parquet") == 1
     assert "Expand" in plan
+
+
+def _exchanges(plan: str) -> int:
+    return sum(plan.count(kind) for kind in ("Exchange hashpartitioning", "Exchange SinglePartition",
+                                             "Exchange rangepartitioning", "Exchange RoundRobinPartitioning"))
+
+
+def _static_plan(spark, df) -> str:
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return plan_of(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_sessions_scan_once_with_two_shuffles(spark, data_root):
+    plan = _static_plan(spark, jobs.user_sessions(spark, f"{data_root}/sf0.01"))
+    assert plan.count("FileScan parquet") == 1
+    assert _exchanges(plan) == 2  # rows by (user, hour bucket); segments by user
+
+
+def test_heavy_users_reuse_the_per_user_shuffle(spark, data_root):
+    plan = _static_plan(spark, jobs.approx_heavy_users(spark, f"{data_root}/sf0.01"))
+    assert "ReusedExchange" in plan
+
+
+def test_status_shares_scan_once(spark, data_root):
+    plan = _static_plan(spark, jobs.status_class_mix(spark, f"{data_root}/sf0.01"))
+    assert plan.count("FileScan parquet") == 1
