@@ -207,8 +207,7 @@ def error_bursts(clean: DataFrame, factor: float = 2.0, min_errors: int = 5) ->
     )
     day = Window.partitionBy(utc_day("hour"))
     return (
-        hourly.withColumn("day_rows", F.sum("rows").over(day))
-        .withColumn("day_errors", F.sum("errors").over(day))
+        hourly.select("*", F.sum("rows").over(day).alias("day_rows"), F.sum("errors").over(day).alias("day_errors"))
         .where(
             (F.col("errors") >= min_errors)
             & (F.col("errors") * F.col("day_rows") >= F.lit(factor) * F.col("day_errors") * F.col("rows"))
