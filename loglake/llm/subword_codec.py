@@ -160,7 +160,7 @@ def encoded(text: Column, model: Broadcast) -> Column:
         codec = piece_codec(model.value)
         rows = [codec.encode(t.as_py() or "") for t in texts]
         offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in rows)]), pa.int32())
-        columns = [np.concatenate([np.zeros(0), *column]).astype(np.int32) for column in zip(*rows)] or [np.zeros(0, np.int32)] * 3
+        columns = [np.concatenate([np.zeros(0, np.int32), *column], dtype=np.int32) for column in zip(*rows)] or [np.zeros(0, np.int32)] * 3
         return pa.StructArray.from_arrays(
             [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns], ["ids", "starts", "ends"]
         )
