@@ -43,7 +43,10 @@ def landing_key(source_path: Column | str, requested_at: Column | str, prefix: s
     splits = name.rlike(NAME_SPLIT_PATTERN)
     base = F.when(splits, F.regexp_extract(name, NAME_SPLIT_PATTERN, 1)).otherwise(name)
     ext = F.when(splits, F.regexp_extract(name, NAME_SPLIT_PATTERN, 2)).otherwise(F.lit(""))
-    stamp = F.date_format(utc_wall_clock(_col(requested_at)), STAMP_FORMAT)
+    # The wall clock's own text: formatting a time without zone would read it in the session's zone.
+    clock = utc_wall_clock(_col(requested_at)).cast("string")
+    digits = F.translate(F.substring(clock, 1, 19), "-: ", "")
+    stamp = F.concat(F.substring(digits, 1, 8), F.lit("_"), F.substring(digits, 9, 6))
     return F.concat(F.lit(prefix), base, F.lit("_"), stamp, ext)
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted timestamp text: a date, optionally 'T' or one space and a time of
-# day with up to six fraction digits, optionally 'Z' or a +-HH:MM offset.
+# day with up to six fraction digits, which may end in 'Z' or a +-HH:MM offset.
 # \z anchors at the very end, so a trailing line break is not accepted either.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?\z"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?\z"
 
 # Accepted status text: an optional minus sign and ASCII digits, nothing else.
 STATUS_PATTERN = r"^-?\d+\z"
@@ -33,25 +33,15 @@ def parse_timestamp(text: Column | str) -> Column:
     Text without an offset is read as UTC, whatever the session time zone.
     Impossible dates or times (month 13, hour 99) give null.
 
-    One compiled pattern checks the shape.  Text without an offset (nearly
-    all of it) is cast to a wall-clock timestamp and turned into an instant
-    by epoch arithmetic, which needs no time-zone lookup per row; only text
-    that carries 'Z' or an offset goes through the zone-aware cast.
+    One compiled pattern checks the shape.  Text without an offset is cast
+    with an explicit 'Z', so no step reads a wall-clock time in the session's
+    zone, where its hour may not exist.
     """
     text = _col(text)
-    length = F.length(text)
-    has_zone = text.endswith("Z") | ((length > 10) & F.substring(text, -6, 1).isin("+", "-"))
-    date_only = (length == 10) | ~F.substring(text, 11, 1).isin("T", " ")
-    zoned = F.when(
-        date_only, F.concat(F.substring(text, 1, 10), F.lit("T00:00:00"), F.substring(text, 11, 6))
-    ).otherwise(text)
-    wall_clock_micros = F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), text.try_cast("timestamp_ntz")
-    )
-    return F.when(
-        text.rlike(TIMESTAMP_PATTERN),
-        F.when(has_zone, zoned.try_cast("timestamp")).otherwise(F.timestamp_micros(wall_clock_micros)),
-    )
+    has_zone = text.endswith("Z") | ((F.length(text) > 19) & F.substring(text, -6, 1).isin("+", "-"))
+    midnight = F.when(F.length(text) == 10, "T00:00:00").otherwise("")
+    instant = F.when(has_zone, text).otherwise(F.concat(text, midnight, F.lit("Z")))
+    return F.when(text.rlike(TIMESTAMP_PATTERN), instant.try_cast("timestamp"))
 
 
 def parse_status(text: Column | str) -> Column:

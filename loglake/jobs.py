@@ -1,8 +1,8 @@
 """One function per named report over the lake's tables.
 
 Each takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``log_records.parquet``, ``lake_objects.parquet``, ``upload_requests.parquet``
-and ``drain_runs.parquet``, and returns a lazy DataFrame.  Nothing is
+``log_records.parquet``, ``lake_objects.parquet``, ``upload_requests.parquet``,
+``drain_runs.parquet`` and ``drain_manifests.parquet``, and returns a lazy DataFrame.  Nothing is
 collected: the caller decides whether to show, write or count the result.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loglake.operators import activity, approx, cleaning, lake, quality, uploads
-from loglake.sources.tables import read_drain_runs, read_lake_objects, read_log_records, read_upload_requests
+from loglake.sources.tables import read_drain_manifests, read_drain_runs, read_lake_objects, read_log_records, read_upload_requests
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,3 +268,13 @@ def landing_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload call: files, bytes and collisions."""
     return uploads.upload_batch_summary(read_upload_requests(spark, tables_dir))
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each day's new users that come back on each later day."""
+    return activity.user_retention_cohorts(_clean(spark, tables_dir))
+
+
+def archive_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived files of another size than listed, without a run, or lost."""
+    return lake.archive_integrity(read_lake_objects(spark, tables_dir), read_drain_manifests(spark, tables_dir))

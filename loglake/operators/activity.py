@@ -125,6 +125,20 @@ def new_users_by_day(clean: DataFrame) -> DataFrame:
     return first.groupBy(utc_day("first_ts").alias("day")).agg(F.count(F.lit(1)).alias("new_users"))
 
 
+def user_retention_cohorts(clean: DataFrame) -> DataFrame:
+    """Of the users first seen on a day, how many are active on each later day.
+
+    Rows are reduced to one per user and day before they meet the users'
+    first days, so a heavy user weighs no more than any other.
+    """
+    active = clean.where(F.col("timestamp").isNotNull()).groupBy("user_id", utc_day("timestamp").alias("day")).agg(F.lit(1))
+    first = active.groupBy("user_id").agg(F.min("day").alias("cohort_day"))
+    by_day = active.join(first, "user_id").groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_after")).agg(
+        F.count(F.lit(1)).alias("users"))
+    whole = by_day.where("days_after = 0").select("cohort_day", F.col("users").alias("all_users"))
+    return by_day.join(whole, "cohort_day").select("cohort_day", "days_after", "users", (F.col("users") / F.col("all_users")).alias("retention"))
+
+
 def user_sessions(clean: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
     """Split each user's events into sessions broken by more than ``gap_seconds`` of silence.
 
@@ -304,3 +318,10 @@ FROM (
         FROM clean_logs WHERE timestamp IS NOT NULL GROUP BY 1))
 WHERE errors >= 5 AND errors * day_rows >= 2.0 * day_errors * rows
 """)
+
+USER_RETENTION_COHORTS_SQL = with_clean_logs("""
+, active AS (SELECT DISTINCT user_id, CAST(timestamp AS DATE) AS day FROM clean_logs WHERE timestamp IS NOT NULL),
+cohorts AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS cohort_day FROM active)
+SELECT *, users::DOUBLE / first_value(users) OVER (PARTITION BY cohort_day ORDER BY days_after) AS retention
+FROM (SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_after, count(*) AS users FROM cohorts GROUP BY ALL)
+""")

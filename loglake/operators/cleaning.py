@@ -152,7 +152,7 @@ SELECT file_key, line_no, log_id, ts AS timestamp, user_id, lower(action) AS act
        status AS status_code, coalesce(status >= 400, false) AS is_error
 FROM (
   SELECT *,
-    CASE WHEN regexp_matches(timestamp, '^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?$')
+    CASE WHEN regexp_matches(timestamp, '^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$')
       THEN try_cast(
         regexp_extract(timestamp, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
         coalesce(nullif(regexp_extract(timestamp, '^\d{4}-\d{2}-\d{2}[T ](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)', 1), ''), '00:00:00') ||

@@ -73,6 +73,32 @@ def landing_arrival_lag(manifest: DataFrame) -> DataFrame:
     )
 
 
+def archive_integrity(listing: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Faults that interrupted moves left in the archive, one row per landing key.
+
+    ``no_run``: an archived file that no run listed; ``size_differs``: one of
+    another size than last listed; ``lost``: a listed file that is neither
+    archived nor still in the landing zone.
+    """
+    raw, archived = F.col("object_key").startswith(RAW_PREFIX), F.col("object_key").startswith(ARCHIVE_PREFIX)
+    present = (
+        listing.where((archived & ~F.col("object_key").endswith("/")) | raw)
+        .select(F.regexp_replace("object_key", f"^{ARCHIVE_PREFIX}", RAW_PREFIX).alias("key"), raw.alias("landing"), "size_bytes")
+        .groupBy("key").agg(F.bool_or("landing").alias("landing"), F.max(F.when(~F.col("landing"), F.col("size_bytes"))).alias("archive_size"))
+    )
+    listed = manifests.where(raw).groupBy(F.col("object_key").alias("key")).agg(
+        F.max("run_id").alias("run_id"), F.max_by("size_bytes", "run_id").alias("landing_size"))
+    issue = (
+        F.when(F.col("archive_size").isNotNull() & F.col("run_id").isNull(), "no_run")
+        .when(F.col("archive_size") != F.col("landing_size"), "size_differs")
+        .when(F.col("archive_size").isNull() & F.col("landing").isNull(), "lost")
+    )
+    return (
+        present.join(listed, "key", "full").withColumn("issue", issue).where("issue is not null")
+        .select("key", archive_key("key").alias("archive_key"), "issue", "run_id", "landing_size", "archive_size")
+    )
+
+
 def archive_retry_reconcile(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """Pending files whose archive copy already exists, left by an interrupted move."""
     archived = listing.where(F.col("object_key").startswith(ARCHIVE_PREFIX)).select(
@@ -275,3 +301,18 @@ FROM (
 WHERE state IS NOT NULL AND stamp IS NOT NULL
 GROUP BY 1
 """
+
+ARCHIVE_INTEGRITY_SQL = """
+WITH archived AS (
+  SELECT 'raw/logs/' || substr(object_key, 14) AS key, size_bytes AS archive_size FROM lake_objects
+  WHERE starts_with(object_key, 'archive/logs/') AND NOT ends_with(object_key, '/')),
+listed AS (
+  SELECT object_key AS key, run_id, size_bytes AS landing_size FROM drain_manifests
+  WHERE starts_with(object_key, 'raw/logs/') QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY run_id DESC) = 1)
+SELECT key, 'archive/logs/' || substr(key, 10) AS archive_key,
+  CASE WHEN run_id IS NULL THEN 'no_run' WHEN archive_size IS NULL THEN 'lost' ELSE 'size_differs' END AS issue,
+  run_id, landing_size, archive_size
+FROM archived FULL JOIN listed USING (key)
+WHERE run_id IS NULL OR archive_size <> landing_size
+   OR archive_size IS NULL AND key NOT IN (SELECT object_key FROM lake_objects)
+"""

@@ -6,10 +6,13 @@ report row per file, and each file's steps are idempotent so a retried task
 (a lost executor, a speculative copy) finishes the work instead of repeating
 or corrupting it:
 
-* the bytes go to a hidden temporary name in the target folder (a name
+* a move within one local file system is a rename, within one object store a
+  copy on the server; no content passes through a worker;
+* other bytes go to a hidden temporary name in the target folder (a name
   starting with '.', which no Spark scan lists) and are renamed into place,
   so a scan never sees half a file;
-* a source is deleted only after its copy is in place with the same size;
+* a target is replaced, never deleted first, and a source is deleted only
+  after its copy is in place with the same size, so attempts may overlap;
 * "source gone, target present" counts as done.
 
 The functions given to ``mapInPandas`` are defined inside the job functions
@@ -77,6 +80,7 @@ def transfer(
     pairs = pairs.select(F.col("tag").cast("string"), "src", "dst", "error")
 
     def run(batches):
+        import hashlib
         import posixpath
         import uuid
 
@@ -100,26 +104,47 @@ def transfer(
                 return "failed", f"source not found: {src}"
             folder, name = posixpath.split(target)
             dst_fs.create_dir(folder, recursive=True)
+            if not keep_source and src_fs.equals(dst_fs):
+                if isinstance(dst_fs, pafs.LocalFileSystem):
+                    dst_fs.move(source, target)
+                    return done_status, None
+                if isinstance(dst_fs, pafs.S3FileSystem | pafs.GcsFileSystem):
+                    dst_fs.copy_file(source, target)
+                    if size(dst_fs, target) != source_size:
+                        return "failed", f"copy of {src} is incomplete"
+                    src_fs.delete_file(source)
+                    return done_status, None
+            if keep_source and size(dst_fs, target) is not None:
+                same = size(dst_fs, target) == source_size and digest(src_fs, source) == digest(dst_fs, target)
+                return (done_status, None) if same else ("failed", f"another file already has the key {dst}")
             temporary = posixpath.join(folder, f".{name}.{uuid.uuid4().hex}.part")
-            with (
-                src_fs.open_input_stream(source, compression=None) as reader,
-                dst_fs.open_output_stream(temporary, compression=None) as writer,
-            ):
-                while True:
-                    chunk = reader.read(8 << 20)
-                    if not chunk:
-                        break
+            with dst_fs.open_output_stream(temporary, compression=None) as writer:
+                for chunk in chunks(src_fs, source):
                     writer.write(chunk)
             if size(dst_fs, temporary) != source_size:
                 dst_fs.delete_file(temporary)
                 return "failed", f"copy of {src} is incomplete"
-            if size(dst_fs, target) is not None:
-                dst_fs.delete_file(target)
             dst_fs.move(temporary, target)
             if not keep_source:
                 src_fs.delete_file(source)
             return done_status, None
 
+        def chunks(filesystem, path):
+            with filesystem.open_input_stream(path, compression=None) as reader:
+                while chunk := reader.read(8 << 20):
+                    yield chunk
+
+        def digest(filesystem, path):
+            found = hashlib.sha256()
+            for chunk in chunks(filesystem, path):
+                found.update(chunk)
+            return found.digest()
+
+        def already_moved(src, dst):
+            """Another attempt may have finished the move meanwhile."""
+            return not keep_source and size(src_fs, posixpath.join(src_path, src)) is None and (
+                size(dst_fs, posixpath.join(dst_path, dst)) is not None)
+
         for batch in batches:
             statuses, errors = [], []
             for src, dst, error in zip(batch["src"], batch["dst"], batch["error"]):
@@ -131,6 +156,8 @@ def transfer(
                     status, message = one(src, dst)
                 except Exception as exc:  # one failure must not stop the other files
                     status, message = "failed", f"{type(exc).__name__}: {exc}"
+                    if already_moved(src, dst):
+                        status, message = done_status, None
                 statuses.append(status)
                 errors.append(message)
             yield pd.DataFrame(

@@ -13,8 +13,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs cut lineage and freeze manifests by writing tables below it, so it
     must be a folder every executor can reach.  Only when the session names
-    none (a local session in a test or a notebook) is a fresh local folder
-    taken and registered as the checkpoint directory.
+    none and runs locally (a test or a notebook) is a fresh local folder taken
+    and registered as the checkpoint directory; on a cluster that is an error.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
@@ -27,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="loglake-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -30,6 +30,9 @@ CSV_OPTIONS = {
     "enforceSchema": "true",
 }
 
+# CSV names that don't start with '_' or '.'.  Spark hides most of these itself, but not '_x=1.csv'.
+VISIBLE_CSV = "[^_.]*.csv"
+
 _GLOB_CHARS = re.compile(r"([\[\]{}*?\\])")
 
 
@@ -50,7 +53,7 @@ def read_text_tree(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.schema(RAW_TEXT_SCHEMA)
         .options(**CSV_OPTIONS)
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", VISIBLE_CSV)
     )
     return reader.csv(escape_glob(folder))
 
@@ -76,7 +79,7 @@ def type_fields(lines: DataFrame) -> DataFrame:
 
 def landing_glob(zones: Zones) -> str:
     """The flat landing pattern: ``*.csv`` directly under ``raw/logs/``."""
-    return escape_glob(zones.raw) + "*.csv"
+    return escape_glob(zones.raw) + VISIBLE_CSV
 
 
 def scan_landing(spark: SparkSession, zones: Zones) -> DataFrame:

@@ -4,6 +4,7 @@
 * ``lake_objects``     a listing of the lake: object_key, size_bytes, modified_at.
 * ``upload_requests``  local files named in upload calls.
 * ``drain_runs``       the start instants of the ingest job.
+* ``drain_manifests``  the landing files that each of its runs listed.
 
 Each reader selects its columns explicitly so the Parquet scan reads only
 what the caller uses (Catalyst prunes further when a query needs less).
@@ -17,6 +18,7 @@ LOG_RECORD_COLUMNS = ("file_key", "line_no", "log_id", "timestamp", "user_id", "
 LAKE_OBJECT_COLUMNS = ("object_key", "size_bytes", "modified_at")
 UPLOAD_REQUEST_COLUMNS = ("request_id", "source_path", "requested_at", "size_bytes")
 DRAIN_RUN_COLUMNS = ("run_id", "started_at")
+DRAIN_MANIFEST_COLUMNS = ("object_key", "run_id", "size_bytes", "modified_at")
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, columns: tuple[str, ...]) -> DataFrame:
@@ -37,3 +39,7 @@ def read_upload_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_drain_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "drain_runs", DRAIN_RUN_COLUMNS)
+
+
+def read_drain_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _read(spark, tables_dir, "drain_manifests", DRAIN_MANIFEST_COLUMNS)

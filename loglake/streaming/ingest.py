@@ -19,6 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglake.functions.keys import landing_stamp
+from loglake.functions.times import utc_hour
 from loglake.operators.cleaning import clean
 from loglake.schema import CLEAN_COLUMNS, Zones
 from loglake.sources.landing import landing_glob, stream_text_lines, type_fields
@@ -203,32 +205,47 @@ def dedup_log_ids(spark: SparkSession, zones: Zones, output: str, checkpoint: st
     return _summarise(query)
 
 
-def hourly_errors_with_watermark(
-    spark: SparkSession, zones: Zones, output: str, checkpoint: str, lateness: str = "2 hours"
+def hourly_errors_by_landing(
+    spark: SparkSession, zones: Zones, output: str, checkpoint: str, lateness_seconds: int = 7200
 ) -> IngestRun:
-    """Hourly rows and errors by event time, closed once the watermark passes.
-
-    The watermark trails the greatest event time seen by ``lateness``; an
-    hour is written (append mode) once the watermark passes its end, and rows
-    arriving for an hour already closed are dropped, which bounds the state
-    to the open hours.  Rows without a timestamp cannot be placed and are
-    left out.
+    """Hourly rows and errors by event time, without rows that landed too late.
+
+    An hour closes ``lateness_seconds`` after its end.  A row is late if its
+    file's landing stamp is past that, whichever files share its micro-batch,
+    so a backlog gives the same counts as a trickle.  Files without a stamp
+    are never late; rows without a timestamp are left out.  Each micro-batch
+    replaces a folder of its own below ``output``, so a retried batch counts
+    once; :func:`read_hourly_errors` adds them up.
     """
-    _keep_progress(spark)
-    hourly = (
-        clean_stream(spark, zones)
-        .where(F.col("timestamp").isNotNull())
-        .withWatermark("timestamp", lateness)
-        .groupBy(F.window("timestamp", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_error").alias("errors"))
-        .select(F.col("window.start").alias("hour"), "rows", "errors")
+    hour, landed = utc_hour("timestamp"), landing_stamp("source_file")
+    closes = F.unix_seconds(hour) + 3600 + lateness_seconds
+    lines = landing_stream(spark, zones).observe(FILE_METRICS, F.size(F.collect_set("source_file")).alias("files"))
+    on_time = (
+        clean(type_fields(lines))
+        .observe(RUN_METRICS, F.count(F.lit(1)).alias("rows"), F.count_if("is_error").alias("errors"))
+        .select(hour.alias("hour"), "is_error", landed.alias("landed"), closes.alias("closes"))
+        .where("hour is not null and (landed is null or unix_seconds(landed) < closes)")
     )
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        rows.groupBy("hour", "closes").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if("is_error").alias("errors"), F.max("landed").alias("landed")
+        ).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    _keep_progress(spark)
     query = (
-        hourly.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(output)
+        on_time.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
     return _summarise(query)
+
+
+def read_hourly_errors(spark: SparkSession, output: str) -> DataFrame:
+    """``hour, rows, errors, closed`` over all micro-batches; closed hours change no more."""
+    parts = spark.read.parquet(output)
+    latest = parts.agg(F.unix_seconds(F.max("landed")).alias("latest"))
+    return (
+        parts.groupBy("hour", "closes").agg(F.sum("rows").alias("rows"), F.sum("errors").alias("errors"))
+        .crossJoin(latest)  # a single row
+        .select("hour", "rows", "errors", F.coalesce(F.col("closes") <= F.col("latest"), F.lit(False)).alias("closed"))
+    )

@@ -38,8 +38,8 @@ TIMESTAMPS = [
     ("2024-01-01T10:00:00-03:00", dt.datetime(2024, 1, 1, 13, 0, 0)),
     ("2024-03-04", dt.datetime(2024, 3, 4)),
     ("2024-03-04 14:21:06.5", dt.datetime(2024, 3, 4, 14, 21, 6, 500000)),
-    ("2024-03-04Z", dt.datetime(2024, 3, 4)),
-    ("2024-03-04+01:00", dt.datetime(2024, 3, 3, 23, 0)),
+    ("2024-03-04Z", None),
+    ("2024-03-04+01:00", None),
     ("2024-03-04 14:21:06.560311-03:00", dt.datetime(2024, 3, 4, 17, 21, 6, 560311)),
     ("2024-03-04T14:21:06+25:00", None),
     ("2024-02-29T23:59:59.999999Z", dt.datetime(2024, 2, 29, 23, 59, 59, 999999)),
@@ -191,3 +191,17 @@ def test_utc_day_and_hour(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row[0] == dt.date(2024, 3, 4)
     assert row[1] == int(dt.datetime(2024, 3, 4, 23, tzinfo=UTC).timestamp())
+
+
+def test_hours_that_the_session_zone_skips(spark):
+    """02:30 on this day does not exist in New York."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            F.unix_seconds(parse_timestamp(F.lit("2024-03-10 02:30:00"))).alias("parsed"),
+            landing_key(F.lit("a.csv"), F.timestamp_seconds(F.lit(1710037800))).alias("key"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.parsed == 1710037800 and row.key == "raw/logs/a_20240310_023000.csv"

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglake.operators.lake import pending_files
-from loglake.operators.transfer import archive_files, land_files
+from loglake.operators.transfer import archive_files, land_files, land_matching
 from loglake.plans import batch
 from loglake.schema import Zones
 from loglake.sources.listing import list_objects
@@ -164,10 +164,27 @@ def test_drain_reports_a_failed_move_and_a_retry_finishes_it(spark, lake_root):
     assert batch.read_processed(spark, zones.processed).count() == 6
     os.rmdir(os.path.join(lake_root, "archive/logs/m1.csv/blocker"))
     os.rmdir(os.path.join(lake_root, "archive/logs/m1.csv"))
-    manifest = failure.value.manifest
-    retried = {r.key: r.status for r in archive_files(spark, manifest, zones).collect()}
-    assert set(retried.values()) == {"moved"}
+    assert batch.drain(spark, zones).idle  # finishes the archive step and finds nothing new
     assert files_under(lake_root, "raw/logs") == {}
+    assert len(files_under(lake_root, "archive/logs")) == 3
+    assert batch.read_processed(spark, zones.processed).count() == 6
+
+
+def test_overlapping_calls_never_replace_a_landed_file(spark, tmp_path):
+    zones = Zones(str(tmp_path / "lake"))
+    stamp = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    put(str(tmp_path), "one/x.csv", "first")
+    put(str(tmp_path), "two/x.csv", "other")
+    first, again, other = (land_matching(spark, str(tmp_path / d), "*.csv", zones, stamp).first() for d in ("one", "one", "two"))
+    assert (first.status, again.status, other.status) == ("landed", "landed", "failed")
+    assert files_under(zones.root, "raw/logs") == {"raw/logs/x_20240301_000000.csv": b"first"}
+
+
+def test_hidden_names_with_an_equals_sign_are_not_read(spark, lake_root):
+    zones = Zones(lake_root)
+    put(lake_root, "raw/logs/_x=1.csv", lines("h", 3))
+    put(lake_root, "raw/logs/a.csv", lines("a", 2))
+    assert batch.run_batch_etl(spark, zones).processed.count() == 2
 
 
 def test_land_files_isolates_failures_and_refuses_collisions(spark, tmp_path):

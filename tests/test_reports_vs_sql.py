@@ -14,9 +14,11 @@ import pytest
 from loglake import jobs
 from loglake.operators import activity, approx, cleaning, lake, quality, uploads
 
-TABLES = ("log_records", "lake_objects", "upload_requests", "drain_runs")
+TABLES = ("log_records", "lake_objects", "upload_requests", "drain_runs", "drain_manifests")
 
 REPORTS = {
+    "archive_integrity": (jobs.archive_integrity, lake.ARCHIVE_INTEGRITY_SQL),
+    "user_retention_cohorts": (jobs.user_retention_cohorts, activity.USER_RETENTION_COHORTS_SQL),
     "clean_logs": (jobs.clean_logs, cleaning.CLEAN_LOGS_SQL),
     "normalize_action": (jobs.normalize_action, cleaning.NORMALIZE_ACTION_SQL),
     "flag_errors": (jobs.flag_errors, cleaning.FLAG_ERRORS_SQL),

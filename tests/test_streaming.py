@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
+
 from loglake.operators.cleaning import clean
 from loglake.plans import batch
 from loglake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, Zones
@@ -98,20 +100,22 @@ def test_dedup_passes_each_id_once(spark, tmp_path):
     assert [r.user_id for r in rows if r.log_id == "id1"] == ["u1"]
 
 
-def test_hourly_watermark_closes_hours_and_drops_late_rows(spark, tmp_path):
+@pytest.mark.parametrize("together", [True, False])
+def test_hourly_errors_do_not_depend_on_the_batches(spark, tmp_path, together):
     zones = Zones(str(tmp_path / "lake"))
     output, checkpoint = str(tmp_path / "out"), str(tmp_path / "cp")
-    put(zones.root, "raw/logs/a.csv", HEADER + "a1,2024-03-01 10:05:00,u1,view,500\na2,2024-03-01 10:55:00,u1,view,200\n")
-    ingest.hourly_errors_with_watermark(spark, zones, output, checkpoint, lateness="1 hour")
-    put(zones.root, "raw/logs/b.csv", HEADER + "b1,2024-03-01 14:00:00,u1,view,200\n")
-    ingest.hourly_errors_with_watermark(spark, zones, output, checkpoint, lateness="1 hour")
-    put(zones.root, "raw/logs/c.csv", HEADER + "c1,2024-03-01 10:30:00,u1,view,500\nc2,2024-03-01 18:00:00,u1,view,200\n")
-    ingest.hourly_errors_with_watermark(spark, zones, output, checkpoint, lateness="1 hour")
-    ingest.hourly_errors_with_watermark(spark, zones, output, checkpoint, lateness="1 hour")
-    rows = {r.hour.hour: (r.rows, r.errors) for r in spark.read.schema("hour timestamp, rows long, errors long").parquet(output).collect()}
-    assert rows[10] == (2, 1)  # the late c1 arrived after 10:00-11:00 was closed
-    assert rows[14] == (1, 0)
-    assert 18 not in rows  # still open: the watermark has not passed it
+    files = {
+        "a_20240301_110000": "a1,2024-03-01 10:05:00,u1,view,500\na2,2024-03-01 10:55:00,u1,view,200\n",
+        "b_20240301_115959": "b1,2024-03-01 10:10:00,u1,view,404\n",
+        "c_20240301_120000": "c1,2024-03-01 10:30:00,u1,view,500\nc2,2024-03-01 11:59:00,u1,view,200\n",
+    }
+    for name, lines in files.items():
+        put(zones.root, f"raw/logs/{name}.csv", HEADER + lines)
+        if not together:
+            ingest.hourly_errors_by_landing(spark, zones, output, checkpoint, lateness_seconds=3600)
+    ingest.hourly_errors_by_landing(spark, zones, output, checkpoint, lateness_seconds=3600)
+    rows = {r.hour.hour: (r.rows, r.errors, r.closed) for r in ingest.read_hourly_errors(spark, output).collect()}
+    assert rows == {10: (3, 2, True), 11: (1, 0, False)}  # c1 landed when its hour was closed
 
 
 def test_clean_source_moves_committed_files_out_of_the_landing_zone(spark, tmp_path):
