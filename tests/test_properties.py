@@ -69,7 +69,8 @@ def test_parse_timestamp_matches_python(spark, cases):
     texts = [render(*case) for case in cases]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_timestamp("t")).collect()]
-    want = [python_instant(m, d, o, only) for m, _, d, o, only in cases]
+    # An offset needs a time of day before it.
+    want = [None if only and o else python_instant(m, d, o, only) for m, _, d, o, only in cases]
     assert got == want
 
 
