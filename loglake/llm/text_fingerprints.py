@@ -83,8 +83,9 @@ class PrefixHashes:
     def fingerprint(self) -> tuple[int, np.ndarray]:
         """The hash of the whole text and its smallest span hashes, of the whole text if it is short."""
         spans = self.all_spans(min(SPAN, self.length)) if self.length else np.zeros(0, np.uint64)
-        mixed = spans * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-        return int(self.span(0, self.length)) if self.length else 0, np.unique(mixed)[:KEPT]
+        mixed = np.sort(spans * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32))
+        smallest = mixed[np.diff(mixed, prepend=~mixed[:1]) != 0][:KEPT]  # several times faster than np.unique
+        return int(self.span(0, self.length)) if self.length else 0, smallest
 
 
 def shown(fingerprint: tuple[int, np.ndarray]) -> str:
