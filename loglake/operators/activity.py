@@ -139,7 +139,7 @@ def user_retention_cohorts(clean: DataFrame) -> DataFrame:
     return by_day.join(whole, "cohort_day").select("cohort_day", "days_after", "users", (F.col("users") / F.col("all_users")).alias("retention"))
 
 
-def user_sessions(clean: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+def user_sessions(clean: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split each user's events into sessions broken by more than ``gap_seconds`` of silence.
 
     A row starts a session when it comes more than the gap after the user's
@@ -148,33 +148,21 @@ def user_sessions(clean: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
     Two stages, so a user holding a large share of all rows never becomes one
     task:
 
-    1. the rows are shuffled once, by (user, time bucket); inside each bucket
-       a ``lag`` finds the gaps and cuts the bucket into segments, which are
-       aggregated in place (first and last instant, events, errors);
-    2. the segments, one table much smaller than the rows, are merged per
-       user across bucket borders: a segment continues the previous one when
+    1. time is cut into buckets as long as the gap.  Rows of one bucket always
+       belong to one session, so each (user, bucket) is a plain aggregate,
+       mostly summed up before the shuffle;
+    2. these segments are merged per user: one continues the previous one when
        it starts within the gap of that one's end.
 
-    A user has at most one segment per session plus one per bucket it touches,
-    so stage 2 grows with time spanned, not with the user's row count.
+    Stage 2 grows with the time a user spans, not with the user's row count.
     """
     gap = gap_seconds * 1_000_000
-    bucket = bucket_seconds * 1_000_000
-    events = (
+    segments = (
         clean.where(F.col("timestamp").isNotNull())
         .select("user_id", F.unix_micros("timestamp").alias("t"), "is_error")
-        .withColumn("bucket", F.floor(F.col("t") / bucket))
-    )
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
-    opens = F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > gap)
-    segments = (
-        events.withColumn("prev_t", F.lag("t").over(in_bucket))
-        .withColumn(
-            "segment",
-            F.max(F.when(opens, F.col("t"))).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
-        .groupBy("user_id", "bucket", "segment")
+        .groupBy("user_id", F.expr(f"t - pmod(t, {max(gap, 1)}L)").alias("bucket"))
         .agg(
+            F.min("t").alias("segment"),
             F.max("t").alias("last_t"),
             F.count(F.lit(1)).alias("events"),
             F.count_if("is_error").alias("errors"),

@@ -14,10 +14,13 @@ taken is not read again, which the stamped landing keys guarantee.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from loglake.functions.keys import landing_stamp
 from loglake.functions.times import utc_hour
@@ -40,15 +43,32 @@ RUN_METRICS = "landing_run"
 # each committed on its own, instead of one batch over every pending file.
 MAX_FILES_PER_TRIGGER = 10_000
 
-# Progress updates a query keeps: a run's volumes are summed over all of its
-# micro-batches, so enough of them must be kept for the largest backlog.
-PROGRESS_UPDATES_KEPT = 100_000
+# A run's volumes are summed over the progress updates of all its micro-batches, so none may be dropped.
+KEEP_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
 
 
-def _keep_progress(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.numRecentProgressUpdates"
-    if int(spark.conf.get(key, "100")) < PROGRESS_UPDATES_KEPT:
-        spark.conf.set(key, str(PROGRESS_UPDATES_KEPT))
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold while a run lasts; the caller's own ones return afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _run(spark: SparkSession, stream: DataStreamWriter, output: str | None = None, **settings: str) -> IngestRun:
+    """Take everything pending, stop, and say what the run took."""
+    with session_settings(spark, KEEP_PROGRESS | settings):
+        query = stream.trigger(availableNow=True).start(output)
+        query.awaitTermination()
+        return _summarise(query)
 
 
 def landing_stream(
@@ -143,19 +163,15 @@ def ingest_new(
     the landing zone) has Spark move files there once a later batch has
     committed them (the file source's ``cleanSource=archive``).
     """
-    _keep_progress(spark)
     cleanup = {"cleanSource": "archive", "sourceArchiveDir": clean_source_archive} if clean_source_archive else {}
     lines = clean_stream(spark, zones, max_files_per_trigger, **cleanup)
-    query = (
+    stream = (
         lines.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("status_code")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(output)
     )
-    query.awaitTermination()
-    return _summarise(query)
+    return _run(spark, stream, output)
 
 
 def running_status_counts(spark: SparkSession, zones: Zones, output: str, checkpoint: str) -> IngestRun:
@@ -169,19 +185,15 @@ def running_status_counts(spark: SparkSession, zones: Zones, output: str, checkp
     def publish(counts: DataFrame, batch_id: int) -> None:
         counts.write.mode("overwrite").parquet(output)
 
-    _keep_progress(spark)
     counts = clean_stream(spark, zones).groupBy("status_code").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("is_error").alias("errors")
     )
-    query = (
+    stream = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
-    return _summarise(query)
+    return _run(spark, stream)
 
 
 def dedup_log_ids(spark: SparkSession, zones: Zones, output: str, checkpoint: str) -> IngestRun:
@@ -191,18 +203,13 @@ def dedup_log_ids(spark: SparkSession, zones: Zones, output: str, checkpoint: st
     state store (RocksDB-backed, so it may outgrow executor memory) across
     triggers and restarts; the file sink appends the first row seen per id.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    _keep_progress(spark)
     deduped = clean_stream(spark, zones).where(F.col("log_id").isNotNull()).dropDuplicates(["log_id"])
-    query = (
+    stream = (
         deduped.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(output)
     )
-    query.awaitTermination()
-    return _summarise(query)
+    return _run(spark, stream, output, **{"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER})
 
 
 def hourly_errors_by_landing(
@@ -232,12 +239,7 @@ def hourly_errors_by_landing(
             F.count(F.lit(1)).alias("rows"), F.count_if("is_error").alias("errors"), F.max("landed").alias("landed")
         ).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
-    _keep_progress(spark)
-    query = (
-        on_time.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return _summarise(query)
+    return _run(spark, on_time.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
 
 
 def read_hourly_errors(spark: SparkSession, output: str) -> DataFrame:

@@ -82,7 +82,8 @@ def _static_plan(spark, df) -> str:
 def test_sessions_scan_once_with_two_shuffles(spark, data_root):
     plan = _static_plan(spark, jobs.user_sessions(spark, f"{data_root}/sf0.01"))
     assert plan.count("FileScan parquet") == 1
-    assert _exchanges(plan) == 2  # rows by (user, hour bucket); segments by user
+    assert _exchanges(plan) == 2  # rows by (user, time bucket); segments by user
+    assert _exchanges(plan[plan.rindex("Window"):]) == 2  # rows are only aggregated, never sorted per user
 
 
 def test_heavy_users_reuse_the_per_user_shuffle(spark, data_root):

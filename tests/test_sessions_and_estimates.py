@@ -22,7 +22,7 @@ BASE = dt.datetime(2024, 3, 1, 0, 0, 0)
 GAP = dt.timedelta(minutes=30)
 
 
-def brute_sessions(events):
+def brute_sessions(events, gap=GAP):
     out = []
     by_user = {}
     for user, ts, err in events:
@@ -32,7 +32,7 @@ def brute_sessions(events):
         start = prev = None
         count = errors = 0
         for ts, err in rows:
-            if prev is not None and ts - prev > GAP:
+            if prev is not None and ts - prev > gap:
                 out.append((user, start, prev, count, errors))
                 start, count, errors = None, 0, 0
             if start is None:
@@ -69,15 +69,15 @@ def made_up_events():
     return events
 
 
-@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86400 * 7])
-def test_sessions_match_a_brute_force_walk(spark, bucket_seconds):
+@pytest.mark.parametrize("gap_seconds", [0, 60, 1800, 86400 * 7])
+def test_sessions_match_a_brute_force_walk(spark, gap_seconds):
     events = made_up_events()
     df = spark.createDataFrame(events, "user_id string, timestamp timestamp, is_error boolean")
     got = sorted(
         (r.user_id, r.session_start, r.session_end, r.events, r.errors)
-        for r in user_sessions(df, bucket_seconds=bucket_seconds).collect()
+        for r in user_sessions(df, gap_seconds=gap_seconds).collect()
     )
-    assert got == brute_sessions(events)
+    assert got == brute_sessions(events, dt.timedelta(seconds=gap_seconds))
 
 
 def test_null_timestamps_form_no_session(spark):
@@ -88,7 +88,9 @@ def test_null_timestamps_form_no_session(spark):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def clean_sf(spark, data_root, request):
-    return clean_logs(read_log_records(spark, f"{data_root}/{request.param}")).cache()
+    cached = clean_logs(read_log_records(spark, f"{data_root}/{request.param}")).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_daily_distinct_estimate_within_five_percent(clean_sf):
