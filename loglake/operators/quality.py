@@ -39,17 +39,21 @@ def file_quality_report(records: DataFrame) -> DataFrame:
 
 
 def duplicate_log_ids(clean: DataFrame) -> DataFrame:
-    """Event ids on two or more clean rows, with their row, file and variant counts."""
+    """Event ids on two or more clean rows, with their row, file and variant counts.
+
+    Most ids are unique, so repeated ids are found first from the id column
+    alone; only their rows are compared by file and content.
+    """
     variant = F.struct(*[F.col(c) for c in _RECORD_FIELDS])
+    repeated = clean.groupBy("log_id").agg(F.count(F.lit(1)).alias("rows")).where("log_id is not null and rows >= 2")
     return (
-        clean.where(F.col("log_id").isNotNull())
+        clean.join(repeated.select("log_id"), "log_id", "left_semi")
         .groupBy("log_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.countDistinct("file_key").alias("files"),
             F.countDistinct(variant).alias("variants"),
         )
-        .where(F.col("rows") >= 2)
     )
 
 
