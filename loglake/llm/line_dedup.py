@@ -1,9 +1,10 @@
 """Dropping boilerplate lines by how common they are on their site.
 
 For each site, the pages that hold a line are divided by all pages of the
-site.  Lines above a given ratio (menus, notices, licence lines) go.  A page
-that a site serves many times over counts once, so copies of an article
-don't make its own sentences look like boilerplate.
+site.  Lines above a given ratio (menus, notices, licence lines) go.  Copies
+and near copies of a page count as one page together, so an article that a
+site serves many times over doesn't make its own sentences look like
+boilerplate.
 """
 
 from __future__ import annotations
@@ -14,28 +15,76 @@ from pyspark.sql import functions as F
 from loglake.llm.common import read_table
 from loglake.session import checkpoint_root
 
-#: Up to this many boilerplate lines, at 8 bytes each, are broadcast to the pages; more are joined by shuffle.
+#: Up to this many lines, at about 100 bytes each, are broadcast to the pages; more are joined by shuffle.
 BROADCAST_LINES = 1_000_000
 
+#: A page is a near copy if other pages have this share of its text, its longest repeated line left aside.
+COPIED_SHARE = 2 / 3
+
+#: The low bits of a line's key hold its length, up to this many characters.
+LONGEST = 0xFFFF
+
 
 def line_key(line: Column) -> Column:
-    """A number for a line, the same whatever white space surrounds it; null for a blank line."""
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(trimmed != "", F.xxhash64(trimmed))
+    """A number for a line, the same whatever white space surrounds it: 48 bits of a hash, then the length."""
+    trimmed = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+    return F.shiftleft(F.xxhash64(trimmed), 16).bitwiseOR(F.least(F.length(trimmed), F.lit(LONGEST)).cast("long"))
+
+
+def key_length(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(LONGEST).cast("long"))
 
 
 def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def near_copies(placed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``site, lines, surplus``: pages that mostly repeat others, and the part of each that counts with its copies.
+
+    Of n near copies each has a surplus of 1 - 1/n, which leaves one page of
+    them all.  The longest repeated line is left aside, so a long notice on
+    short pages doesn't make these copies of each other.
+    """
+    common = repeated.select(F.col("site").alias("line_site"), F.col("line").alias("common"), "pages")
+    common = F.broadcast(common) if common.count() <= BROADCAST_LINES else common
+    shared = (
+        placed.join(common, F.col("site").eqNullSafe(F.col("line_site")) & (F.col("line") == F.col("common")))
+        .groupBy("site", "page", "length").agg(F.sort_array(F.collect_list(F.struct("pages", "line")), asc=False).alias("shared"))
+        .withColumn("aside", F.array_max(F.transform("shared", lambda x: key_length(x["line"]))))
+        .withColumn("enough", COPIED_SHARE * (F.col("length") - F.col("aside")) - 1e-6)
+    )
+    # From the most common line on, until enough of the text is seen: so many pages share that much.
+    seen = F.aggregate(
+        "shared", F.struct((-F.col("aside")).alias("length"), F.lit(1).cast("long").alias("pages")),
+        lambda seen, x: F.when(seen["length"] >= F.col("enough"), seen).otherwise(
+            F.struct((seen["length"] + key_length(x["line"])).alias("length"), x["pages"].alias("pages"))))
+    return (
+        shared.withColumn("seen", seen).where((F.col("seen.length") >= F.col("enough")) & (F.col("length") > F.col("aside")))
+        .select("site", F.col("shared.line").alias("lines"), (1 - 1 / F.col("seen.pages")).alias("surplus"))
+    )
+
+
 def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """``site, line, pages, site_pages``: line keys on more than ``max_ratio`` of a site's distinct pages."""
-    keyed = pages.where("text is not null").select(
-        "site", F.xxhash64("text").alias("page"), F.array_distinct(F.transform(lines_of(F.col("text")), line_key)).alias("lines"))
-    totals = keyed.groupBy("site", "page").agg(F.lit(1)).groupBy("site").agg(F.count("*").alias("site_pages"))
+    """``site, line, pages, site_pages``: line keys on more than ``max_ratio`` of a site's pages, near copies counted once."""
+    distinct = (
+        pages.where("text is not null")
+        .select("site", F.xxhash64("text").alias("page"), F.array_distinct(F.transform(lines_of(F.col("text")), line_key)).alias("lines"))
+        .groupBy("site", "page").agg(F.first("lines").alias("lines"))
+        .withColumn("length", F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + key_length(line)))
+    ).checkpoint()
+    placed = distinct.select("site", "page", "length", F.explode("lines").alias("line")).where(key_length(F.col("line")) > 0)
+    repeated = placed.groupBy("site", "line").agg(F.count("*").alias("pages")).where("pages > 1").checkpoint()
+    copies = near_copies(placed, repeated).checkpoint()
+    # Rounded, so that the order of adding can't decide about a line.
+    counted = F.round(F.sum("pages"), 6)
+    totals = (
+        distinct.select("site", F.lit(1.0).alias("pages")).unionAll(copies.select("site", -F.col("surplus")))
+        .groupBy("site").agg(counted.alias("site_pages"))
+    )
     return (
-        keyed.select("site", "page", F.explode("lines").alias("line")).where("line is not null")
-        .groupBy("site", "line", "page").agg(F.lit(1)).groupBy("site", "line").agg(F.count("*").alias("pages"))
+        repeated.unionAll(copies.select("site", F.explode("lines"), -F.col("surplus")))
+        .groupBy("site", "line").agg(counted.alias("pages"))
         .where(F.col("pages") >= min_pages).alias("l")
         .join(totals.alias("t"), F.col("l.site").eqNullSafe(F.col("t.site")))
         .where(F.col("pages") > max_ratio * F.col("site_pages"))

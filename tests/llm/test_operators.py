@@ -117,6 +117,19 @@ def test_boilerplate_lines_go_by_their_share_of_the_site(spark, docs, nothing):
     assert line_dedup.drop_boilerplate(nothing, "source").count() == 0
 
 
+def test_near_copies_are_no_boilerplate_but_long_notices_are(spark):
+    # Made-up site: a menu on all pages, a notice longer than all else on short ones, an article with many near copies.
+    notice, article = "All rights reserved. " * 9, [f"Sentence {i} of the article about the mill." for i in range(6)]
+    rows = [(i, f"menu\nNews of day {i}, in short.\n{notice}", None, "a", None) for i in range(100)]
+    for i in range(100, 160):
+        changed = [line if j != i % 6 else f"{line} Edited {i}." for j, line in enumerate(article)]
+        rows.append((i, "\n".join(["menu", *changed, f"copy {i}"]), None, "a", None))
+    found = by_id(line_dedup.drop_boilerplate(spark.createDataFrame(rows, SCHEMA), "source"), "text", "dropped_lines")
+    for i, text, *_ in rows:
+        kept = [line for line in text.split("\n") if line not in ("menu", notice)]
+        assert found[i] == ("\n".join(kept), 2 if i < 100 else 1)
+
+
 def removed_by_force(texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
