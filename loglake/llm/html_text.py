@@ -93,6 +93,16 @@ BESIDE_WORDS = frozenset(
     "popup promo promotion recommended related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
 
+#: Those of them whose elements hold articles of their own: comments and teasers.
+OTHER_ARTICLES = frozenset("comment comments disqus recommended related replies respond".split())
+
+#: Words that name a part or place.  Joined to the words above they name the same thing (``comment-list``), while
+#: others (``has-sidebar``, ``comments-open``) say something about the element around it.
+PART_WORDS = frozenset(
+    "area article bar block body bottom box button buttons container entry form google group head header heading holder icons inner "
+    "item items js links list main message module outer overlay page panel post posts primary secondary section site slot text "
+    "thread title top unit wp wrap wrapper".split())
+
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -102,10 +112,28 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)",
 Tree = tuple | float
 
 
-def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
-    """The blocks of a page in order: text, words, share of words in links, inside an article, beside one."""
+def beside_words(attributes: str) -> set[str]:
+    """Words of :data:`BESIDE_WORDS` in those classes, ids and roles that name such an element."""
+    found = set()
+    for names in NAMES.findall(attributes):
+        for name in names.strip("\"'").lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if len(w) > 1}
+            if words <= BESIDE_WORDS | PART_WORDS:
+                found |= words & BESIDE_WORDS
+    return found
+
+
+def text_blocks(page: str, unmarked: frozenset[int] = frozenset()) -> list[tuple[str, int, float, bool, bool]]:
+    """The blocks of a page in order: text, words, share of words in links, inside an article, beside one.
+
+    Names of the elements that start at ``unmarked`` don't count.  These are
+    found here: if names put every article of a page, or its main element,
+    beside the article, those around the first one are wrong.
+    """
     blocks: list[tuple[str, int, float, bool, bool]] = []
-    around: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open elements: name, inside an article, surely beside one, starts of elements whose names say so.
+    around: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
+    marks: dict[str, list[tuple[int, ...]]] = {"main": [], "article": []}
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -113,7 +141,8 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         nonlocal linked
         words = html.unescape("".join(parts)).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), *around[-1][1:]))
+            _, inside, outside, named = around[-1]
+            blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), inside, outside or bool(named)))
         parts.clear()
         linked = 0
 
@@ -135,17 +164,27 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             continue
         if tag[2]:
             # An end tag closes its element and all that were left open in it.
-            opened = max((i for i, (other, _, _) in enumerate(around) if other == name), default=0)
+            opened = max((i for i, (other, *_) in enumerate(around) if other == name), default=0)
             del around[opened or len(around) :]
             in_link = False
             continue
-        _, inside, outside = around[-1]
-        named = {w for names in NAMES.findall(tag[4]) for w in re.split(r"[^a-z]+", names.lower())} if name != "body" else set()
-        beside = name in BESIDES or name == "header" and not inside or not named.isdisjoint(BESIDE_WORDS)
-        around.append((name, inside or name in ARTICLE, outside or beside))
+        _, inside, outside, named = around[-1]
+        outside = outside or name in BESIDES or name == "header" and not inside
+        # Names say nothing about a main element or an article, unless it stands in another article.
+        if name not in ("body", "main") and (name != "article" or any(other == name for other, *_ in around)):
+            words = beside_words(tag[4])
+            outside = outside or not words.isdisjoint(OTHER_ARTICLES)
+            if words and tag.start() not in unmarked:
+                named = (*named, tag.start())
+        if name in ARTICLE and not outside:
+            marks[name].append(named)
+        around.append((name, inside or name in ARTICLE, outside, named))
     if not page.startswith("<", at):  # a tag that the page's end cuts off is no text
         add(page[at:])
     close()
+    for found in marks.values():
+        if found and all(found):
+            return text_blocks(page, unmarked.union(found[0]))
     return blocks
 
 

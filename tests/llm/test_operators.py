@@ -251,3 +251,20 @@ def test_main_text_of_pages(spark):
     assert found[1][0] == f"Mill {prose} Short. {prose} & more here"
     assert found[2][0] == " ".join([prose] * 4)
     assert [found[i] for i in (3, 4, 5, 6)] == [("", 0)] * 4
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<main class='has-sidebar'>", "</main>"),
+    ("<div class='content no-sidebar'>", "</div>"),
+    ("<article class='post comments-open'>", "</article>"),
+    ("<article class='post widget'>", "</article>"),
+    ("<div class='widget blog'><article>", "</article></div>"),
+    ("<main><div id=search><article>", "</article></div></main>"),
+    ("<div class=banner><main>", "</main></div>"),
+])
+def test_names_of_wrappers_do_not_hide_the_article(spark, start, end):
+    # Made-up page: blogs put comments and teasers into article elements, too.
+    others = (f"<div class='comments-area'><ol class=comment-list><li><article class=comment-body><p>{PROSE}</article></ol></div>"
+              f"<div class=related-posts><article><p>{PROSE}</article></div><div class='site-footer'><p>{PROSE}</div>")
+    text = html_text.main_text(f"<nav><a>Home</a></nav>{start}<p>{PROSE * 2}</p><p>{PROSE * 3}</p>{end}{others}", html_text.train_tree(spark))
+    assert text == " ".join([PROSE.strip()] * 5)
