@@ -1,7 +1,8 @@
 """Dropping boilerplate lines by how common they are on their site.
 
 For each site, the pages that hold a line are divided by all pages of the
-site.  Lines above a given ratio (menus, notices, licence lines) go.  Copies
+site.  Lines on two or more pages and
+above a given ratio (menus, notices, licence lines) go.  Copies
 and near copies of a page count as one page together, so an article that a
 site serves many times over doesn't make its own sentences look like
 boilerplate.
@@ -65,7 +66,7 @@ def near_copies(placed: DataFrame, repeated: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, max_ratio: float) -> DataFrame:
     """``site, line, pages, site_pages``: line keys on more than ``max_ratio`` of a site's pages, near copies counted once."""
     distinct = (
         pages.where("text is not null")
@@ -85,14 +86,14 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> Dat
     return (
         repeated.unionAll(copies.select("site", F.explode("lines"), -F.col("surplus")))
         .groupBy("site", "line").agg(counted.alias("pages"))
-        .where(F.col("pages") >= min_pages).alias("l")
+        .where("pages >= 2").alias("l")
         .join(totals.alias("t"), F.col("l.site").eqNullSafe(F.col("t.site")))
         .where(F.col("pages") > max_ratio * F.col("site_pages"))
         .select("l.site", "line", "pages", "site_pages")
     )
 
 
-def drop_boilerplate(docs: DataFrame, site: str, max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str, max_ratio: float = 0.02) -> DataFrame:
     """Cut lines out of ``text`` that stand on too many pages of the row's site.
 
     Adds ``dropped_lines`` (replacing such a column).  No row is lost: a text
@@ -101,7 +102,7 @@ def drop_boilerplate(docs: DataFrame, site: str, max_ratio: float = 0.02, min_pa
     """
     docs = docs.drop("dropped_lines")
     checkpoint_root(docs.sparkSession)
-    found = boilerplate_lines(docs.select(F.col(site).alias("site"), "text"), max_ratio, min_pages).checkpoint()
+    found = boilerplate_lines(docs.select(F.col(site).alias("site"), "text"), max_ratio).checkpoint()
     # A site has at most (mean lines of a page) / max_ratio such lines, so its array is small.
     by_site = found.groupBy(F.col("site").alias("line_site")).agg(F.collect_list("line").alias("common_lines"))
     by_site = F.broadcast(by_site) if found.count() <= BROADCAST_LINES else by_site

@@ -130,6 +130,12 @@ def test_near_copies_are_no_boilerplate_but_long_notices_are(spark):
         assert found[i] == ("\n".join(kept), 2 if i < 100 else 1)
 
 
+def test_a_menu_goes_on_a_site_of_few_pages(spark):
+    rows = [(i, f"menu\nAbout day {i} there is more to say.", None, "a" if i < 2 else "b", None) for i in range(6)]
+    found = by_id(line_dedup.drop_boilerplate(spark.createDataFrame(rows, SCHEMA), "source"), "text", "dropped_lines")
+    assert found == {i: (f"About day {i} there is more to say.", 1) for i in range(6)}
+
+
 def removed_by_force(texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
