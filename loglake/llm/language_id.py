@@ -91,16 +91,18 @@ def in_parts(texts: list[str]) -> Iterator[np.ndarray]:
 def learn_prototypes(docs: DataFrame, per_language: int = 5000) -> Prototypes:
     """Languages and their unit prototypes, from the ``text`` and non-null ``lang`` of ``docs``.
 
-    Languages with more than about ``per_language`` documents are learned from
-    a sample of that many, drawn by a hash of the text.  The driver holds one
-    count and one vector per language.
+    Copies of a text count once.  Languages with more than about
+    ``per_language`` distinct texts are learned from a sample of that many,
+    drawn by a hash of the text.  The driver holds one count and one vector
+    per language.
     """
     docs = docs.where("lang is not null").select("lang", whole_text().alias("text"))
-    share = {r["lang"]: min(1.0, per_language / r["count"]) for r in docs.groupBy("lang").count().collect()}
+    distinct = docs.select("lang", F.xxhash64("text")).distinct()
+    share = {r["lang"]: min(1.0, per_language / r["count"]) for r in distinct.groupBy("lang").count().collect()}
     if not share:
         return [], np.zeros((0, DIMENSIONS), np.float32)
     shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000).distinct()
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

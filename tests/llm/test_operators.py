@@ -245,6 +245,12 @@ def test_language_of_held_out_documents(spark, data_root, docs, nothing):
     assert language_id.identify_language(nothing, language_id.learn_prototypes(nothing)).count() == 0
 
 
+def test_copies_of_a_text_weigh_once_in_a_language(spark):
+    rows = [(i, f"{PROSE[i:]} {i}", "en", None, None) for i in range(20)]
+    once, often = (language_id.learn_prototypes(spark.createDataFrame(r, SCHEMA)) for r in (rows, rows + rows[:1] * 300))
+    assert once[0] == often[0] == ["en"] and np.allclose(once[1], often[1], atol=1e-6)
+
+
 def test_main_text_of_pages(spark):
     # Made-up pages with what articles are usually surrounded by.
     article = f"<article><h1>Mill</h1><p>{PROSE}<p>Short.<br>{PROSE} &amp; more&nbsp;<a href='x'>here</a></article>"
