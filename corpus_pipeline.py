@@ -33,13 +33,19 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near duplicates.
+    """Keep one document, that of smallest id, in each group of near duplicates.
 
-    Documents without an id stay if no other document of their group has one.
+    Documents without an id come last.  The other columns decide between
+    documents of one id, so ids may repeat or be missing.
     """
-    groups = near_duplicates(docs, shingle=3, distance=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").select(COLUMNS)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), "lang", "source", "n_chars")
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle=3, distance=2)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("kept")).agg(F.count("*").alias("rows")).checkpoint()
+    found = docs.join(first, row == F.col("kept"))
+    once = found.where("rows = 1").select(COLUMNS)
+    if first.where("rows > 1").isEmpty():
+        return once
+    return once.unionAll(found.where("rows > 1").select(COLUMNS).distinct())
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
