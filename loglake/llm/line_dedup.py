@@ -1,11 +1,10 @@
 """Dropping boilerplate lines by how common they are on their site.
 
 For each site, the pages that hold a line are divided by all pages of the
-site.  Lines on two or more pages and
-above a given ratio (menus, notices, licence lines) go.  Copies
-and near copies of a page count as one page together, so an article that a
-site serves many times over doesn't make its own sentences look like
-boilerplate.
+site.  Lines on two or more pages and above a given ratio (menus, notices,
+licence lines) go.  Copies and near copies of a page count as one page
+together, so an article that a site serves many times over doesn't make its
+own sentences look like boilerplate.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from loglake.session import checkpoint_root
 #: Up to this many lines, at about 100 bytes each, are broadcast to the pages; more are joined by shuffle.
 BROADCAST_LINES = 1_000_000
 
-#: A page is a near copy if other pages have this share of its text, its longest repeated line left aside.
+#: A page is a near copy if other pages have this share of its lines by weight, its longest repeated line left aside.
 COPIED_SHARE = 2 / 3
 
 #: The low bits of a line's key hold its length, up to this many characters.
@@ -36,6 +35,11 @@ def key_length(key: Column) -> Column:
     return key.bitwiseAND(F.lit(LONGEST).cast("long"))
 
 
+def key_weight(key: Column) -> Column:
+    """The square of a line's length, so that a page's own sentence outweighs a menu of many short entries."""
+    return key_length(key) * key_length(key)
+
+
 def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -51,17 +55,17 @@ def near_copies(placed: DataFrame, repeated: DataFrame) -> DataFrame:
     common = F.broadcast(common) if common.count() <= BROADCAST_LINES else common
     shared = (
         placed.join(common, F.col("site").eqNullSafe(F.col("line_site")) & (F.col("line") == F.col("common")))
-        .groupBy("site", "page", "length").agg(F.sort_array(F.collect_list(F.struct("pages", "line")), asc=False).alias("shared"))
-        .withColumn("aside", F.array_max(F.transform("shared", lambda x: key_length(x["line"]))))
-        .withColumn("enough", COPIED_SHARE * (F.col("length") - F.col("aside")) - 1e-6)
+        .groupBy("site", "page", "weight").agg(F.sort_array(F.collect_list(F.struct("pages", "line")), asc=False).alias("shared"))
+        .withColumn("aside", F.array_max(F.transform("shared", lambda x: key_weight(x["line"]))))
+        .withColumn("enough", COPIED_SHARE * (F.col("weight") - F.col("aside")) - 1e-6)
     )
-    # From the most common line on, until enough of the text is seen: so many pages share that much.
+    # From the most common line on, until enough of the page is seen: so many pages share that much.
     seen = F.aggregate(
-        "shared", F.struct((-F.col("aside")).alias("length"), F.lit(1).cast("long").alias("pages")),
-        lambda seen, x: F.when(seen["length"] >= F.col("enough"), seen).otherwise(
-            F.struct((seen["length"] + key_length(x["line"])).alias("length"), x["pages"].alias("pages"))))
+        "shared", F.struct((-F.col("aside")).alias("weight"), F.lit(1).cast("long").alias("pages")),
+        lambda seen, x: F.when(seen["weight"] >= F.col("enough"), seen).otherwise(
+            F.struct((seen["weight"] + key_weight(x["line"])).alias("weight"), x["pages"].alias("pages"))))
     return (
-        shared.withColumn("seen", seen).where((F.col("seen.length") >= F.col("enough")) & (F.col("length") > F.col("aside")))
+        shared.withColumn("seen", seen).where((F.col("seen.weight") >= F.col("enough")) & (F.col("weight") > F.col("aside")))
         .select("site", F.col("shared.line").alias("lines"), (1 - 1 / F.col("seen.pages")).alias("surplus"))
     )
 
@@ -72,9 +76,9 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float) -> DataFrame:
         pages.where("text is not null")
         .select("site", F.xxhash64("text").alias("page"), F.array_distinct(F.transform(lines_of(F.col("text")), line_key)).alias("lines"))
         .groupBy("site", "page").agg(F.first("lines").alias("lines"))
-        .withColumn("length", F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + key_length(line)))
+        .withColumn("weight", F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + key_weight(line)))
     ).checkpoint()
-    placed = distinct.select("site", "page", "length", F.explode("lines").alias("line")).where(key_length(F.col("line")) > 0)
+    placed = distinct.select("site", "page", "weight", F.explode("lines").alias("line")).where(key_length(F.col("line")) > 0)
     repeated = placed.groupBy("site", "line").agg(F.count("*").alias("pages")).where("pages > 1").checkpoint()
     copies = near_copies(placed, repeated).checkpoint()
     # Rounded, so that the order of adding can't decide about a line.

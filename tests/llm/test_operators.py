@@ -130,6 +130,14 @@ def test_near_copies_are_no_boilerplate_but_long_notices_are(spark):
         assert found[i] == ("\n".join(kept), 2 if i < 100 else 1)
 
 
+def test_a_menu_longer_than_the_rest_of_its_pages_goes(spark):
+    # Made-up site: every page has a long menu and one sentence of its own.
+    menu, own = [f"Menu entry {i:02}" for i in range(20)], "On day {} the mill by the river was open to visitors from near and far."
+    rows = [(i, "\n".join([*menu, own.format(i)]), None, "a", None) for i in range(100)]
+    found = by_id(line_dedup.drop_boilerplate(spark.createDataFrame(rows, SCHEMA), "source"), "text", "dropped_lines")
+    assert found == {i: (own.format(i), 20) for i in range(100)}
+
+
 def test_a_menu_goes_on_a_site_of_few_pages(spark):
     rows = [(i, f"menu\nAbout day {i} there is more to say.", None, "a" if i < 2 else "b", None) for i in range(6)]
     found = by_id(line_dedup.drop_boilerplate(spark.createDataFrame(rows, SCHEMA), "source"), "text", "dropped_lines")
