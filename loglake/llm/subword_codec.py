@@ -9,20 +9,29 @@ original text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from loglake.llm.common import read_table, tokenizer_file, whole_text
 
 SPACE, SHOWN_SPACE = b" ", "▁".encode()
 
-ENCODED = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
+PIECES = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
+
+#: A worker hands its results on once they hold this many pieces.
+PIECES_AT_ONCE = 1 << 18
+
+DIGESTS = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string, spans_sha256: string>"
+DIGEST_TYPE = pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string(), "spans_sha256": pa.string()})
 
 
 class CharacterMap:
@@ -73,6 +82,7 @@ class PieceCodec:
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
         self.own = [p.piece.encode() for p in spec.pieces if p.type == kinds.USER_DEFINED]
         self.lengths = np.array([1 if p.type == kinds.BYTE else len(p.piece.encode()) for p in spec.pieces])
+        self.numerals = [str(i) for i in range(len(spec.pieces))]
         plain = spec.normalizer_spec
         plain.name, plain.precompiled_charsmap = "identity", b""
         plain.add_dummy_prefix = plain.remove_extra_whitespaces = plain.escape_whitespaces = False
@@ -146,60 +156,80 @@ class PieceCodec:
     def decode(self, ids: np.ndarray) -> str:
         return self.library.decode(ids.tolist())
 
+    def digests(self, text: str) -> dict[str, int | str]:
+        ids, starts, ends = self.encode(text)
+        listed = ids.tolist()
+        return {
+            "n_tokens": len(listed),
+            "ids_sha256": sha256(",".join(map(self.numerals.__getitem__, listed)).encode()).hexdigest(),
+            "decoded_sha256": sha256(self.library.decode(listed).encode()).hexdigest(),
+            "spans_sha256": sha256(starts.astype("<i4").tobytes() + ends.astype("<i4").tobytes()).hexdigest(),
+        }
+
 
 @lru_cache(maxsize=2)
 def piece_codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encoded(text: Column, model: Broadcast) -> Column:
-    """A struct of ``ids``, ``starts`` and ``ends``: the pieces of a text and their byte spans."""
+def encode_texts(docs: DataFrame, model: Broadcast, text: str = "text", into: str = "pieces") -> DataFrame:
+    """Add the pieces of each text as column ``into``, replacing a column of that name.
+
+    ``into`` is a struct of ``ids``, ``starts`` and ``ends``: the piece ids and
+    the bytes of the text that each piece stands for.  A null or empty text has
+    no pieces.  Other columns and repeated rows pass through.  Results leave
+    the worker in slices of about ``PIECES_AT_ONCE`` pieces, so its memory
+    doesn't grow with the number of rows in a batch.
+    """
+    docs = docs.drop(into)
+    kept = docs.columns
+    named = docs.toDF(*[f"c{i}" for i in range(len(kept))])
+    at = kept.index(text)
 
-    @F.arrow_udf(ENCODED)
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model.value)
-        rows = [codec.encode(t.as_py() or "") for t in texts]
-        offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in rows)]), pa.int32())
-        columns = [np.concatenate([np.zeros(0, np.int32), *column], dtype=np.int32) for column in zip(*rows)] or [np.zeros(0, np.int32)] * 3
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns], ["ids", "starts", "ends"]
-        )
+        for batch in batches:
+            start, rows, pieces = 0, [], 0
+            for i, value in enumerate(batch.column(at)):
+                rows.append(codec.encode(value.as_py() or ""))
+                pieces += len(rows[-1][0])
+                if pieces > PIECES_AT_ONCE or i + 1 == batch.num_rows:
+                    part = batch.slice(start, len(rows))
+                    yield pa.RecordBatch.from_arrays([*part.columns, piece_array(rows)], [*part.schema.names, "pieces"])
+                    start, rows, pieces = i + 1, [], 0
+
+    schema = StructType([*named.schema.fields, StructField("pieces", DataType.fromDDL(PIECES))])
+    return named.mapInArrow(encode, schema).toDF(*kept, into)
 
-    return encode(text)
 
+def piece_array(rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.StructArray:
+    offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in rows)]), pa.int32())
+    columns = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(c).astype(np.int32))) for c in zip(*rows)]
+    return pa.StructArray.from_arrays(columns, ["ids", "starts", "ends"])
 
-def decoded(ids: Column, model: Broadcast) -> Column:
-    """The text that the library decodes from an array of piece ids."""
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
+def digested(text: Column, model: Broadcast) -> Column:
+    """Encode a text, decode its ids again and keep only digests of both, in one step a text."""
+
+    @F.arrow_udf(DIGESTS)
+    def digest(texts: pa.Array) -> pa.Array:
         codec = piece_codec(model.value)
-        return pa.array([codec.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.string())
+        return pa.array([codec.digests(t.as_py() or "") for t in texts], DIGEST_TYPE)
 
-    return decode(ids)
+    return digest(text)
 
 
-def encode_texts(docs: DataFrame, model: Broadcast, text: str = "text", into: str = "pieces") -> DataFrame:
-    """Add the pieces of each text as column ``into``, replacing a column of that name.
+def piece_digests(docs: DataFrame, model: Broadcast) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256, spans_sha256`` of each row.
 
-    A null or empty text has no pieces.  Other columns and repeated rows pass
-    through.
+    The digests are over the ids joined by commas, the text decoded from
+    them, and where the pieces start in the bytes of the text and then where
+    they end, as 32-bit numbers.  A null text counts as empty.
     """
-    return docs.withColumn(into, encoded(whole_text(text), model))
+    return docs.select("doc_id", digested(whole_text(), model).alias("found")).select("doc_id", "found.*")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece count of every document, with digests of its ids and of the text decoded from them."""
     model = tokenizer_file(spark, "piece_bpe_32k.model")
     return piece_digests(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
-
-
-def piece_digests(docs: DataFrame, model: Broadcast) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of each row."""
-    ids = F.col("pieces.ids")
-    return encode_texts(docs, model).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(ids, model), 256).alias("decoded_sha256"),
-    )
