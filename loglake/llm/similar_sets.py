@@ -193,8 +193,16 @@ def dual_traversal(a: Tree, b: Tree, percent: int) -> Iterator[tuple[np.ndarray,
         waiting += [(level - 1, i[at : at + PAIRS_AT_ONCE], j[at : at + PAIRS_AT_ONCE]) for at in range(0, len(i), PAIRS_AT_ONCE)]
 
 
-def pairs_across_groups(near: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: sets of one bucket but different groups that may be linked."""
+def closest(bits: np.ndarray, i: np.ndarray, others: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Places of the pairs that are, by their bitmaps, the closest ones of their first set."""
+    a, b = bits[i], others[j]
+    both, either = (np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (a & b, a | b))
+    order = np.lexsort((-both / either, i))
+    return order[np.r_[True, i[order][1:] != i[order][:-1]][: len(order)]]
+
+
+def pairs_across_groups(near: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, closest_only: bool) -> DataFrame:
+    """``a, b``: sets of one bucket but different groups that may be linked, or only the closest ones of each set."""
     rows = near.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
         "token", "block", "id", "size", F.coalesce("component", "id").alias("group"))
     # Both sets of a bucket of two have been compared as neighbours, unless they lie in different blocks.
@@ -232,6 +240,9 @@ def pairs_across_groups(near: DataFrame, groups: DataFrame, sets: DataFrame, per
         first = Tree(size[:cut], group[:cut], bits[:cut])
         second = Tree(size[cut:], group[cut:], bits[cut:]) if cut < len(node) else first
         for i, j in dual_traversal(first, second, percent):
+            if closest_only:
+                best = closest(first.levels[0]["bits"], i, second.levels[0]["bits"], j)
+                i, j = i[best], j[best]
             if len(i):
                 a, b = node[i], node[j + (0 if second is first else cut)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -288,9 +299,11 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     neighbours = near.where("before is not null").select(F.least("id", "before").alias("a"), F.greatest("id", "before").alias("b"))
     links = linked(neighbours.distinct(), sets, docs, length, percent)
     groups = connected_components(links).checkpoint()
-    more = linked(pairs_across_groups(near, groups, sets, percent), sets, docs, length, percent)
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    for closest_only in (True, False):  # most groups grow together by their closest pairs, which spares them the rest
+        more = linked(pairs_across_groups(near, groups, sets, percent, closest_only), sets, docs, length, percent)
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_components(links).checkpoint()
     named = sets.join(groups, F.col("id") == F.col("node"), "left").select("key", "first", F.coalesce("component", "id").alias("group"))
     smallest = named.groupBy("group").agg(F.min("first").alias("component_id"))
     return (
