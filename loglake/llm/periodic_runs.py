@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.llm.common import whole_text
+from loglake.session import checkpoint_root
 
 #: A boundary looks this many octave steps ahead and back: two whole periods and a step more.
 REACH = 5
@@ -29,6 +30,9 @@ REACH = 5
 #: Boundaries of a tile, and the fewest words that they are spread over.
 STEPS, WORDS = 16, 2048
 
+#: Up to this many runs, at 24 bytes each, are broadcast to their texts; more are joined by shuffle.
+BROADCAST_RUNS = 1_000_000
+
 RUN = "struct<start: long, length: long, period: long>"
 
 
@@ -64,14 +68,13 @@ def tiles(words: np.ndarray, least: int, times: int) -> Iterator[tuple[int, int,
     gaps = repeats_within(words)
     step = 1
     while times * step <= len(words):
-        edges = np.flatnonzero(np.diff(np.r_[False, gaps < 2 * step, False]))
+        edges = np.flatnonzero(np.diff(np.r_[False, gaps < 2 * step, False])).reshape(-1, 2)
         enough = max(least - 2 * step + 1, (times - 1) * step)
         span = max(STEPS, -(-WORDS // step)) * step
-        for begin, end in edges.reshape(-1, 2):
-            if end - begin >= enough:
-                first, last = begin // step * step, min(end + 2 * step, len(words))
-                for boundary in range(int(first), int(last) + 1, span):
-                    yield step, max(0, boundary - REACH * step), boundary, min(boundary + span - step, int(last))
+        for begin, end in edges[edges[:, 1] - edges[:, 0] >= enough].tolist():
+            last = min(end + 2 * step, len(words))
+            for boundary in range(begin // step * step, last + 1, span):
+                yield step, max(0, boundary - REACH * step), boundary, min(boundary + span - step, last)
         step *= 2
 
 
@@ -103,6 +106,20 @@ def fragments(words: list[int], offset: int, step: int, first: int, last: int) -
                     yield period, min(boundary, far), max(boundary, far)
 
 
+def stitched(parts: Iterator[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Fragments of one period that share at least a period of words, put together."""
+    held = None
+    for period, start, end in sorted(parts):
+        if held and held[0] == period and held[2] >= start + period:
+            held = period, held[1], max(held[2], end)
+        else:
+            if held:
+                yield held
+            held = period, start, end
+    if held:
+        yield held
+
+
 def find_runs(docs: DataFrame, text: str = "text", least: int = 24, times: int = 3) -> DataFrame:
     """``key_a, key_b, start, length, period`` of every run, once for each distinct text.
 
@@ -128,7 +145,7 @@ def find_runs(docs: DataFrame, text: str = "text", least: int = 24, times: int =
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, step, offset, first, last, words in zip(*(column.to_pylist() for column in batch.columns)):
-                found = set(fragments(np.frombuffer(words, np.int32).tolist(), offset, step, first, last))
+                found = [*stitched(fragments(np.frombuffer(words, np.int32).tolist(), offset, step, first, last))]
                 if found:
                     columns = [pa.array(c, pa.int64()) for c in zip(*found)]
                     same = [pa.array([key] * len(found), pa.int64()) for key in (a, b)]
@@ -163,11 +180,15 @@ def with_runs(docs: DataFrame, text: str = "text", into: str = "runs", least: in
     Replaces a column named ``into``; other columns and repeated rows pass
     through.  A text without runs has an empty array.
     """
+    checkpoint_root(docs.sparkSession)
     found = (
         find_runs(docs, text, least, times)
         .groupBy("key_a", "key_b").agg(F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("sorted"))
         .select(F.struct("key_a", "key_b").alias("key"), F.transform("sorted", lambda r: F.struct(r.start, r.length, r.period)).cast(f"array<{RUN}>").alias("found"))
     )
+    found = found.checkpoint()
+    size = found.agg(F.sum(F.size("found") + 1)).first()[0] or 0
+    found = F.broadcast(found) if size <= BROADCAST_RUNS else found
     docs = docs.drop(into)
     left, right = docs.select(F.struct("*").alias("row"), F.struct(*text_key(whole_text(text))).alias("key")), found
     joined = left.join(right, "key", "left")

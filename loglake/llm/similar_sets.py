@@ -37,18 +37,20 @@ COMMON, TOLD = 32, 1 << 20
 #: Bits of a set's bitmap, sets of a block, children of a tree node, and node pairs compared at once.
 BITS, BLOCK, CHILDREN, PAIRS_AT_ONCE = 1024, 4096, 8, 1 << 15
 
+#: Up to this many sets, at about 50 bytes each, are broadcast to the texts that they are made from; more are joined by shuffle.
+BROADCAST_SETS = 1_000_000
+
 
 def shingles(text: str, length: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``length`` words, or of all words if there are fewer."""
     words = text.encode().lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words])
-    starts = [0, *ends[:-1].tolist()]
-    last = (ends[length - 1 :] - 1).tolist() or [len(joined)]
-    digest = xxhash.xxh3_64_intdigest
-    return np.unique(np.array([digest(joined[a:b]) for a, b in zip(starts, last)], np.uint64))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    length = min(length, len(words))
+    mixed = np.full(len(words) - length + 1 if words else 0, length, np.uint64)
+    for i in range(length):
+        mixed = (mixed ^ hashes[i : i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return np.unique(mixed)
 
 
 def bitmap(hashes: np.ndarray) -> np.ndarray:
@@ -144,10 +146,10 @@ def buckets(sets: DataFrame) -> DataFrame:
 class Tree:
     """Levels of nodes over some sets, leaves first: each node covers up to ``CHILDREN`` of the level below."""
 
-    def __init__(self, size: np.ndarray, group: np.ndarray, bits: np.ndarray) -> None:
+    def __init__(self, size: np.ndarray, group: np.ndarray, bits: np.ndarray, grown: bool = True) -> None:
         shared = size - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)  # shingles that have no bit of their own
         self.levels = [{"least": size, "most": size, "low": group, "high": group, "shared": shared, "bits": bits}]
-        while len(self.levels[-1]["bits"]) > CHILDREN:
+        while grown and len(self.levels[-1]["bits"]) > CHILDREN:
             self.grow()
 
     def grow(self) -> None:
@@ -252,10 +254,27 @@ def pairs_across_groups(near: DataFrame, groups: DataFrame, sets: DataFrame, per
     return dealt.mapInArrow(search, "a long, b long").distinct()
 
 
+def near_by_bitmaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose bitmaps leave room for enough shingles in common."""
+
+    @F.arrow_udf("boolean")
+    def may(size_a: pa.Array, bits_a: pa.Array, size_b: pa.Array, bits_b: pa.Array) -> pa.Array:
+        leaves = []
+        for group, size, bits in ((0, size_a, bits_a), (1, size_b, bits_b)):
+            table = np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(len(bits), -1)
+            leaves.append(Tree(size.to_numpy(), np.full(len(bits), group), table, grown=False).levels[0])
+        each = np.arange(len(size_a))
+        return pa.array(may_link(leaves[0], each, leaves[1], each, percent))
+
+    a, b = (sets.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}")) for side in "ab")
+    return pairs.join(a, "a").join(b, "b").where(may("size_a", "bits_a", "size_b", "bits_b")).select("a", "b")
+
+
 def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, by all of their shingles."""
     pairs = pairs.checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id", "key", "first"), "id")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(sets.select("id", "key", "first"), "id").checkpoint()
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_SETS else wanted
     texts = docs.select("doc_id", whole_text().alias("text")).join(wanted, F.col("doc_id").eqNullSafe(F.col("first"))).select("id", "key", "text")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,7 +316,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     )
     near = buckets(sets).checkpoint()
     neighbours = near.where("before is not null").select(F.least("id", "before").alias("a"), F.greatest("id", "before").alias("b"))
-    links = linked(neighbours.distinct(), sets, docs, length, percent)
+    links = linked(near_by_bitmaps(neighbours.distinct(), sets, percent), sets, docs, length, percent)
     groups = connected_components(links).checkpoint()
     for closest_only in (True, False):  # most groups grow together by their closest pairs, which spares them the rest
         more = linked(pairs_across_groups(near, groups, sets, percent, closest_only), sets, docs, length, percent)
