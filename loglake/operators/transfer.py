@@ -33,6 +33,9 @@ from loglake.schema import Zones
 from loglake.session import work_dir
 from loglake.sources.listing import list_objects
 
+# How the error of a file begins that is neither at its source nor at its target.
+SOURCE_MISSING = "source not found"
+
 TRANSFER_REPORT_SCHEMA = "tag string, src string, dst string, status string, error string"
 
 
@@ -73,7 +76,7 @@ def transfer(
     """
     src_base = arrow_uri(src_root.rstrip("/"))
     dst_base = arrow_uri(dst_root.rstrip("/"))
-    done_status = "landed" if keep_source else "moved"
+    done_status, missing = "landed" if keep_source else "moved", SOURCE_MISSING
     for optional in ("tag", "error"):
         if optional not in pairs.columns:
             pairs = pairs.withColumn(optional, F.lit(None).cast("string"))
@@ -101,7 +104,7 @@ def transfer(
             if source_size is None:
                 if not keep_source and size(dst_fs, target) is not None:
                     return done_status, None
-                return "failed", f"source not found: {src}"
+                return "failed", f"{missing}: {src}"
             folder, name = posixpath.split(target)
             dst_fs.create_dir(folder, recursive=True)
             if not keep_source and src_fs.equals(dst_fs):

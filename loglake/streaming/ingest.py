@@ -63,7 +63,7 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
-def _run(spark: SparkSession, stream: DataStreamWriter, output: str | None = None, **settings: str) -> IngestRun:
+def run_available(spark: SparkSession, stream: DataStreamWriter, output: str | None = None, **settings: str) -> IngestRun:
     """Take everything pending, stop, and say what the run took."""
     with session_settings(spark, KEEP_PROGRESS | settings):
         query = stream.trigger(availableNow=True).start(output)
@@ -171,7 +171,7 @@ def ingest_new(
         .partitionBy("status_code")
         .option("checkpointLocation", checkpoint)
     )
-    return _run(spark, stream, output)
+    return run_available(spark, stream, output)
 
 
 def running_status_counts(spark: SparkSession, zones: Zones, output: str, checkpoint: str) -> IngestRun:
@@ -193,7 +193,7 @@ def running_status_counts(spark: SparkSession, zones: Zones, output: str, checkp
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(spark, stream)
+    return run_available(spark, stream)
 
 
 def dedup_log_ids(spark: SparkSession, zones: Zones, output: str, checkpoint: str) -> IngestRun:
@@ -209,7 +209,7 @@ def dedup_log_ids(spark: SparkSession, zones: Zones, output: str, checkpoint: st
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
-    return _run(spark, stream, output, **{"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER})
+    return run_available(spark, stream, output, **{"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER})
 
 
 def hourly_errors_by_landing(
@@ -239,7 +239,7 @@ def hourly_errors_by_landing(
             F.count(F.lit(1)).alias("rows"), F.count_if("is_error").alias("errors"), F.max("landed").alias("landed")
         ).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
-    return _run(spark, on_time.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
+    return run_available(spark, on_time.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
 
 
 def read_hourly_errors(spark: SparkSession, output: str) -> DataFrame:
