@@ -18,13 +18,25 @@ from loglake.llm.source_mix import mix_sources, sized
 from loglake.llm.subword_codec import encode_texts
 from loglake.session import work_dir
 
+#: Documents that are handed to Python at once.  They may be long, and a task holds several such batches.
+DOCUMENTS_AT_ONCE = 500
+
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Set how many rows the session hands to Python at once; it holds when a stage's result is written, too."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_AT_ONCE)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without any letter; give documents without a language label the identified one."""
-    found = identify_language(docs, learn_prototypes(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
+    """Drop texts without any letter; give documents without a language label the identified one.
+
+    Texts stay unlabelled if no document has a label to learn from.
+    """
+    small_batches(spark)
+    found = identify_language(docs, learn_prototypes(docs)).withColumn("lang_pred", F.nullif("lang_pred", F.lit(UNDETERMINED)))
+    return found.where(F.coalesce("text", F.lit("")).rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,6 +50,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Documents without an id come last.  The other columns decide between
     documents of one id, so ids may repeat or be missing.
     """
+    small_batches(spark)
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), "lang", "source", "n_chars")
     groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle=3, distance=2)
     first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("kept")).agg(F.count("*").alias("rows")).checkpoint()
@@ -56,6 +69,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every document."""
+    small_batches(spark)
     pieces = encode_texts(docs, tokenizer_file(spark, "piece_bpe_32k.model"))
     return pieces.select("doc_id", "lang", "source", F.col("pieces.ids").alias("ids"), F.size("pieces.ids").alias("n_tokens"))
 
