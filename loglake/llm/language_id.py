@@ -144,12 +144,11 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     """Add ``lang_pred`` and ``score``, replacing columns of these names.
 
     A null text and one without letters are undetermined (``und``, score 0),
-    as is every text when no language was learned.
+    as is every text when no language was learned.  Of equally near languages the
+    first by name counts.
     """
-    return (
-        docs.withColumn("predicted", language(whole_text(), prototypes))
-        .withColumns({"lang_pred": F.col("predicted.lang"), "score": F.col("predicted.score")}).drop("predicted")
-    )
+    packed = docs.drop("lang_pred", "score").select(F.struct("*").alias("row"), language(whole_text(), prototypes).alias("found"))
+    return packed.select("row.*", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
 def held_out() -> Column:

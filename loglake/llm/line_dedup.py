@@ -21,6 +21,9 @@ BROADCAST_LINES = 1_000_000
 #: A page is a near copy if other pages have this share of its lines by weight, its longest repeated line left aside.
 COPIED_SHARE = 2 / 3
 
+#: A line on more than this share of a site's pages is part of the site, not a sign of copying.
+EVERYWHERE = 0.5
+
 #: The low bits of a line's key hold its length, up to this many characters.
 LONGEST = 0xFFFF
 
@@ -44,18 +47,24 @@ def lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def near_copies(placed: DataFrame, repeated: DataFrame) -> DataFrame:
+def near_copies(placed: DataFrame, repeated: DataFrame, sizes: DataFrame) -> DataFrame:
     """``site, lines, surplus``: pages that mostly repeat others, and the part of each that counts with its copies.
 
     Of n near copies each has a surplus of 1 - 1/n, which leaves one page of
     them all.  The longest repeated line is left aside, so a long notice on
-    short pages doesn't make these copies of each other.
+    short pages doesn't make these copies of each other.  For the same reason
+    lines on more than :data:`EVERYWHERE` of a site's pages don't count at all.
+    ``sizes`` has the number of pages of each site.
     """
-    common = repeated.select(F.col("site").alias("line_site"), F.col("line").alias("common"), "pages")
+    sized = repeated.alias("r").join(sizes.alias("s"), F.col("r.site").eqNullSafe(F.col("s.site")))
+    common = sized.select(
+        F.col("r.site").alias("line_site"), F.col("line").alias("common"), "r.pages", (F.col("r.pages") > EVERYWHERE * F.col("s.pages")).alias("everywhere"))
     common = F.broadcast(common) if common.count() <= BROADCAST_LINES else common
     shared = (
         placed.join(common, F.col("site").eqNullSafe(F.col("line_site")) & (F.col("line") == F.col("common")))
-        .groupBy("site", "page", "weight").agg(F.sort_array(F.collect_list(F.struct("pages", "line")), asc=False).alias("shared"))
+        .groupBy("site", "page", "weight").agg(F.sort_array(F.collect_list(F.struct("pages", "line", "everywhere")), asc=False).alias("all"))
+        .withColumn("shared", F.filter("all", lambda x: ~x["everywhere"]))
+        .withColumn("weight", F.aggregate(F.filter("all", lambda x: x["everywhere"]), F.col("weight"), lambda left, x: left - key_weight(x["line"])))
         .withColumn("aside", F.array_max(F.transform("shared", lambda x: key_weight(x["line"]))))
         .withColumn("enough", COPIED_SHARE * (F.col("weight") - F.col("aside")) - 1e-6)
     )
@@ -66,7 +75,7 @@ def near_copies(placed: DataFrame, repeated: DataFrame) -> DataFrame:
             F.struct((seen["weight"] + key_weight(x["line"])).alias("weight"), x["pages"].alias("pages"))))
     return (
         shared.withColumn("seen", seen).where((F.col("seen.weight") >= F.col("enough")) & (F.col("weight") > F.col("aside")))
-        .select("site", F.col("shared.line").alias("lines"), (1 - 1 / F.col("seen.pages")).alias("surplus"))
+        .select("site", F.col("all.line").alias("lines"), (1 - 1 / F.col("seen.pages")).alias("surplus"))
     )
 
 
@@ -80,7 +89,7 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float) -> DataFrame:
     ).checkpoint()
     placed = distinct.select("site", "page", "weight", F.explode("lines").alias("line")).where(key_length(F.col("line")) > 0)
     repeated = placed.groupBy("site", "line").agg(F.count("*").alias("pages")).where("pages > 1").checkpoint()
-    copies = near_copies(placed, repeated).checkpoint()
+    copies = near_copies(placed, repeated, distinct.groupBy("site").agg(F.count("*").alias("pages"))).checkpoint()
     # Rounded, so that the order of adding can't decide about a line.
     counted = F.round(F.sum("pages"), 6)
     totals = (
@@ -108,16 +117,15 @@ def drop_boilerplate(docs: DataFrame, site: str, max_ratio: float = 0.02) -> Dat
     checkpoint_root(docs.sparkSession)
     found = boilerplate_lines(docs.select(F.col(site).alias("site"), "text"), max_ratio).checkpoint()
     # A site has at most (mean lines of a page) / max_ratio such lines, so its array is small.
-    by_site = found.groupBy(F.col("site").alias("line_site")).agg(F.collect_list("line").alias("common_lines"))
+    by_site = found.groupBy(F.struct("site").alias("key")).agg(F.collect_list("line").alias("common"))
     by_site = F.broadcast(by_site) if found.count() <= BROADCAST_LINES else by_site
-    kept = F.filter(lines_of(F.col("text")), lambda line: ~F.coalesce(F.array_contains("common_lines", line_key(line)), F.lit(False)))
-    return (
-        docs.join(by_site, F.col(site).eqNullSafe(F.col("line_site")), "left")
-        .withColumn("kept_lines", kept)
-        .withColumn("dropped_lines", F.coalesce(F.size(lines_of(F.col("text"))) - F.size("kept_lines"), F.lit(0)))
-        .withColumn("text", F.when(F.col("dropped_lines") > 0, F.array_join("kept_lines", "\n")).otherwise(F.col("text")))
-        .drop("line_site", "common_lines", "kept_lines")
-    )
+    columns = docs.columns
+    # The row is packed up, so that no name of its own clashes with those used here.
+    packed = docs.select(F.struct("*").alias("row"), F.struct(F.col(site).alias("site")).alias("key"), lines_of(F.col("text")).alias("lines"))
+    cut = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("common", line_key(line)), F.lit(False)))
+    found = packed.join(by_site, "key", "left").withColumn("kept", cut).withColumn("dropped", F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)))
+    text = F.when(F.col("dropped") > 0, F.array_join("kept", "\n")).otherwise(F.col("row.text")).alias("text")
+    return found.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in columns], F.col("dropped").alias("dropped_lines"))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

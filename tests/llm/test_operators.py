@@ -288,3 +288,18 @@ def test_names_of_wrappers_do_not_hide_the_article(spark, start, end):
               f"<div class=related-posts><article><p>{PROSE}</article></div><div class='site-footer'><p>{PROSE}</div>")
     text = html_text.main_text(f"<nav><a>Home</a></nav>{start}<p>{PROSE * 2}</p><p>{PROSE * 3}</p>{end}{others}", html_text.train_tree(spark))
     assert text == " ".join([PROSE.strip()] * 5)
+
+
+def test_several_long_notices_on_every_page_go(spark):
+    notices = [f"Notice {i}: " + "all rights to the texts and pictures of this site are reserved by their owners. " * 3 for i in range(3)]
+    pages = [(i, "\n".join([notices[0], f"Only page {i} says that the {i}th boat came in late.", *notices[1:]]), "a", "own") for i in range(200)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string, line_site string, kept_lines string")
+    found = line_dedup.drop_boilerplate(docs, site="line_site").collect()
+    assert len(found) == 200 and all(r.text == f"Only page {r.doc_id} says that the {r.doc_id}th boat came in late." for r in found)
+    assert {(r.dropped_lines, r.line_site, r.kept_lines) for r in found} == {(3, "a", "own")}
+
+
+@pytest.mark.parametrize("tag", ["<p class=it's>", "<p data-x=5\">", "<p title = \"a > b\">", "<p title='>' id=a'b>", "<p \">"])
+def test_stray_quotes_in_a_tag_lose_no_text(tag):
+    blocks = html_text.text_blocks(f"<main>{tag}Don't stop here</p><p>it's next</p></main>")
+    assert [b[0] for b in blocks] == ["Don't stop here", "it's next"]

@@ -23,3 +23,9 @@ def test_one_document_of_each_group_stays_whatever_the_ids(spark):
     docs = spark.createDataFrame([(i, text, None, "a", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs.repartition(3), "").collect()
     assert sorted((r.text, r.doc_id) for r in kept) == sorted([(texts[0], 7), (texts[1], None), (texts[2], None), ("Stop.", 7)])
+
+
+def test_texts_stay_when_nothing_is_labelled(spark):
+    rows = [(1, "The river ran past the old mill.", None, "a", 32), (2, "Nobody had opened its doors.", None, None, 28), (3, "1 2 3", None, "a", 5), (4, None, None, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1: None, 2: None}
