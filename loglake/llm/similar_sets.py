@@ -13,7 +13,9 @@ linked if their sets have a Jaccard similarity of at least a given percentage.
   the combined bitmap of their sets, the range of their sizes and their
   groups.  Two trees are walked down together, and node pairs go whose sets
   can't overlap enough or are in one group already.
-* Every pair that comes out is compared shingle by shingle.
+* Two linked sets share many of their first shingles, not just one.  This is
+  counted over all buckets, and the pairs that are left are compared shingle
+  by shingle.
 """
 
 from __future__ import annotations
@@ -112,11 +114,11 @@ def shingle_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
 
 def buckets(sets: DataFrame) -> DataFrame:
-    """``token, block, id, size, before`` for the sets that share a token with another one.
+    """``token, block, id, size, before, size_before`` for the sets that share a token with another one.
 
     At the edges of tasks single rows may be among them.  Rows are spread by token, size and id, so a token held by very many sets
-    fills several tasks.  ``before`` is the set before in the same bucket, and
-    a block holds up to ``BLOCK`` neighbours.
+    fills several tasks.  ``before`` is the set before in the same bucket, no larger
+    than the row's own, and a block holds up to ``BLOCK`` neighbours.
     """
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,14 +135,49 @@ def buckets(sets: DataFrame) -> DataFrame:
             keep = same | np.r_[same[1:], True] | (numbers == 0)
             out = slice(int(row > 0), None)
             block = part + begin + (numbers - begin) // BLOCK * BLOCK
-            before = pa.array(np.r_[0, node[:-1]], mask=~same)
-            columns = [pa.array(token), pa.array(block), pa.array(node), pa.array(size), before]
-            chosen = pa.RecordBatch.from_arrays(columns, ["token", "block", "id", "size", "before"])
+            before = [pa.array(np.r_[0, values[:-1]], mask=~same) for values in (node, size)]
+            columns = [*map(pa.array, (token, block, node, size)), *before]
+            chosen = pa.RecordBatch.from_arrays(columns, ["token", "block", "id", "size", "before", "size_before"])
             yield chosen.slice(out.start).filter(pa.array(keep[out]))
             held, row, opened = held[:, -1:], int(numbers[-1]), int(begin[-1])
 
     spread = sets.select(F.explode("tokens").alias("token"), "size", "id").repartitionByRange("token", "size", "id")
-    return spread.sortWithinPartitions("token", "size", "id").mapInArrow(neighbours, "token long, block long, id long, size long, before long")
+    return spread.sortWithinPartitions("token", "size", "id").mapInArrow(
+        neighbours, "token long, block long, id long, size long, before long, size_before long")
+
+
+def neighbour_pairs(near: DataFrame) -> DataFrame:
+    """``a, b, low, high``: neighbours of a bucket, by id, and the smaller and the larger size."""
+    return near.where("before is not null").select(
+        F.least("id", "before").alias("a"), F.greatest("id", "before").alias("b"), F.col("size_before").alias("low"), F.col("size").alias("high"))
+
+
+def sharing_enough(pairs: DataFrame, sets: DataFrame, percent: int, closest_only: bool) -> DataFrame:
+    """``a, b``: pairs that may be linked by their buckets and bitmaps, or of these only the closest one of each ``b``.
+
+    Beyond its first shingles, the larger set holds ``percent`` of its size at
+    most.  One of two sets has its first shingles before the end of the
+    other's, so what they share beyond common first shingles is no more than
+    that.
+    """
+
+    @F.arrow_udf("double")
+    def likeness(size_a: pa.Array, bits_a: pa.Array, size_b: pa.Array, bits_b: pa.Array) -> pa.Array:
+        a, b = (
+            Tree(size.to_numpy(), np.full(len(bits), group), np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(len(bits), -1), grown=False).levels[0]
+            for group, size, bits in ((0, size_a, bits_a), (1, size_b, bits_b)))
+        each = np.arange(len(size_a))
+        return pa.array(bit_likeness(a["bits"], b["bits"]), mask=~may_link(a, each, b, each, percent))
+
+    beyond = F.floor((percent * F.col("high") + 99) / 100) - 1
+    found = pairs.groupBy("a", "b", "low", "high").agg(F.count("*").alias("shared"))
+    found = found.where((100 + percent) * (F.col("shared") + beyond) >= percent * (F.col("low") + F.col("high")))
+    a, b = (sets.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}")) for side in "ab")
+    found = found.join(a, "a").join(b, "b").select("a", "b", likeness("size_a", "bits_a", "size_b", "bits_b").alias("likeness"))
+    found = found.where("likeness is not null")
+    if closest_only:
+        found = found.groupBy("b").agg(F.max_by("a", F.struct("likeness", "a")).alias("a"))
+    return found.select("a", "b")
 
 
 class Tree:
@@ -195,25 +232,30 @@ def dual_traversal(a: Tree, b: Tree, percent: int) -> Iterator[tuple[np.ndarray,
         waiting += [(level - 1, i[at : at + PAIRS_AT_ONCE], j[at : at + PAIRS_AT_ONCE]) for at in range(0, len(i), PAIRS_AT_ONCE)]
 
 
+def bit_likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of the bits set in either bitmap that both have."""
+    both, either = (np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (a & b, a | b))
+    return both / np.maximum(either, 1)
+
+
 def closest(bits: np.ndarray, i: np.ndarray, others: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Places of the pairs that are, by their bitmaps, the closest ones of their first set."""
-    a, b = bits[i], others[j]
-    both, either = (np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (a & b, a | b))
-    order = np.lexsort((-both / either, i))
+    order = np.lexsort((-bit_likeness(bits[i], others[j]), i))
     return order[np.r_[True, i[order][1:] != i[order][:-1]][: len(order)]]
 
 
 def pairs_across_groups(near: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, closest_only: bool) -> DataFrame:
     """``a, b``: sets of one bucket but different groups that may be linked, or only the closest ones of each set."""
     rows = near.join(groups.select(F.col("node").alias("id"), "component"), "id", "left").select(
-        "token", "block", "id", "size", F.coalesce("component", "id").alias("group"))
-    # Both sets of a bucket of two have been compared as neighbours, unless they lie in different blocks.
+        "token", "block", "id", "size", "before", "size_before", F.coalesce("component", "id").alias("group"))
+    # A bucket of two is a pair of neighbours, unless they lie in different blocks.
     mixed = (
         rows.groupBy("token").agg(F.count("*").alias("sets"), F.min("group").alias("low"), F.max("group").alias("high"),
                                   F.min("block").alias("first"), F.max("block").alias("last"))
-        .where("low < high and (sets > 2 or first < last)").select("token")
+        .where("low < high").select("token", F.expr("sets = 2 and first = last").alias("two"))
     )
     rows = rows.join(mixed, "token").checkpoint()
+    twos, rows = neighbour_pairs(rows.where("two")), rows.where("not two").select("token", "block", "id", "size", "group")
     blocks = rows.groupBy("token", "block").agg(
         F.min("size").alias("least"), F.max("size").alias("most"), F.min("group").alias("low"), F.max("group").alias("high"))
     a, b = (blocks.select("token", *[F.col(c).alias(f"{c}_{side}") for c in blocks.columns[1:]]) for side in "ab")
@@ -246,28 +288,14 @@ def pairs_across_groups(near: DataFrame, groups: DataFrame, sets: DataFrame, per
                 best = closest(first.levels[0]["bits"], i, second.levels[0]["bits"], j)
                 i, j = i[best], j[best]
             if len(i):
-                a, b = node[i], node[j + (0 if second is first else cut)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                j = j + (0 if second is first else cut)
+                ends = [order(values[i], values[j]) for values in (node, size) for order in (np.minimum, np.maximum)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, ends)], ["a", "b", "low", "high"])
 
     order = ["block_a", "block_b", "block", "size", "id"]
     dealt = placed.select(*order, "group", "bits").repartition("block_a", "block_b").sortWithinPartitions(*order)
-    return dealt.mapInArrow(search, "a long, b long").distinct()
-
-
-def near_by_bitmaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose bitmaps leave room for enough shingles in common."""
-
-    @F.arrow_udf("boolean")
-    def may(size_a: pa.Array, bits_a: pa.Array, size_b: pa.Array, bits_b: pa.Array) -> pa.Array:
-        leaves = []
-        for group, size, bits in ((0, size_a, bits_a), (1, size_b, bits_b)):
-            table = np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(len(bits), -1)
-            leaves.append(Tree(size.to_numpy(), np.full(len(bits), group), table, grown=False).levels[0])
-        each = np.arange(len(size_a))
-        return pa.array(may_link(leaves[0], each, leaves[1], each, percent))
-
-    a, b = (sets.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}")) for side in "ab")
-    return pairs.join(a, "a").join(b, "b").where(may("size_a", "bits_a", "size_b", "bits_b")).select("a", "b")
+    found_pairs = dealt.mapInArrow(search, "a long, b long, low long, high long").unionAll(twos)
+    return sharing_enough(found_pairs, sets, percent, closest_only)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -315,8 +343,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         .withColumn("id", F.monotonically_increasing_id()).checkpoint()
     )
     near = buckets(sets).checkpoint()
-    neighbours = near.where("before is not null").select(F.least("id", "before").alias("a"), F.greatest("id", "before").alias("b"))
-    links = linked(near_by_bitmaps(neighbours.distinct(), sets, percent), sets, docs, length, percent)
+    links = linked(sharing_enough(neighbour_pairs(near), sets, percent, closest_only=False), sets, docs, length, percent)
     groups = connected_components(links).checkpoint()
     for closest_only in (True, False):  # most groups grow together by their closest pairs, which spares them the rest
         more = linked(pairs_across_groups(near, groups, sets, percent, closest_only), sets, docs, length, percent)
