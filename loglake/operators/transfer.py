@@ -189,14 +189,20 @@ def archive_files(spark: SparkSession, manifest: DataFrame, zones: Zones, files:
 def land_files(spark: SparkSession, requests: DataFrame, source_root: str, zones: Zones) -> DataFrame:
     """Copy each requested source file into the landing zone under its stamped key.
 
-    ``requests`` has request_id, source_path and requested_at.  Files whose
+    ``requests`` has request_id, source_path and requested_at.  An optional
+    column ``source_folder`` names a request's own folder below
+    ``source_root``, so that requests may hold different files under one path;
+    the key doesn't depend on it.  Files whose
     landing key another requested file shares would overwrite each other, so
     all of them fail and none lands; every other file is copied byte for
     byte and its source stays in place.  One row per requested file:
     request_id, source_path, key, status ('landed' or 'failed'), error.
     """
+    folder = [F.col("source_folder")] if "source_folder" in requests.columns else []
     keyed = requests.select(
-        "request_id", "source_path", landing_key("source_path", "requested_at", zones.raw_prefix).alias("key")
+        F.to_json(F.struct(F.col("request_id").cast("bigint").alias("request_id"), "source_path")).alias("tag"),
+        F.concat_ws("/", *folder, "source_path").alias("src"),
+        landing_key("source_path", "requested_at", zones.raw_prefix).alias("key"),
     )
     sharing = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("sharing"))
     planned = keyed.join(sharing, "key").withColumn(
@@ -206,16 +212,11 @@ def land_files(spark: SparkSession, requests: DataFrame, source_root: str, zones
             F.concat(F.lit("landing key shared by "), F.col("sharing").cast("string"), F.lit(" requested files")),
         ),
     )
-    pairs = planned.select(
-        F.col("request_id").alias("tag"), F.col("source_path").alias("src"), F.col("key").alias("dst"), "error"
-    )
+    pairs = planned.select("tag", "src", F.col("key").alias("dst"), "error")
     report = transfer(spark, pairs, source_root, zones.root, keep_source=True, purpose="landing-report")
-    return report.select(
-        F.col("tag").cast("bigint").alias("request_id"),
-        F.col("src").alias("source_path"),
-        F.col("dst").alias("key"),
-        "status",
-        "error",
+    request = F.from_json("tag", "request_id bigint, source_path string")
+    return report.select(request.alias("request"), F.col("dst").alias("key"), "status", "error").select(
+        "request.*", "key", "status", "error"
     )
 
 

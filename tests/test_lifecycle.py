@@ -187,6 +187,17 @@ def test_hidden_names_with_an_equals_sign_are_not_read(spark, lake_root):
     assert batch.run_batch_etl(spark, zones).processed.count() == 2
 
 
+def test_requests_with_own_folders_land_different_files_of_one_path(spark, tmp_path):
+    sources, zones = str(tmp_path / "local"), Zones(str(tmp_path / "lake"))
+    put(sources, "monday/in/logs.csv", b"one")
+    put(sources, "tuesday/in/logs.csv", b"longer")
+    days = [(day, f"{name}day", "in/logs.csv", dt.datetime(2024, 2, day, tzinfo=dt.timezone.utc)) for day, name in ((5, "mon"), (6, "tues"))]
+    requests = spark.createDataFrame(days, "request_id long, source_folder string, source_path string, requested_at timestamp")
+    report = {(r.request_id, r.source_path, r.status) for r in land_files(spark, requests, sources, zones).collect()}
+    assert report == {(5, "in/logs.csv", "landed"), (6, "in/logs.csv", "landed")}
+    assert files_under(zones.root, "raw/logs") == {"raw/logs/logs_20240205_000000.csv": b"one", "raw/logs/logs_20240206_000000.csv": b"longer"}
+
+
 def test_land_files_isolates_failures_and_refuses_collisions(spark, tmp_path):
     sources = str(tmp_path / "local")
     zones = Zones(str(tmp_path / "lake"))
