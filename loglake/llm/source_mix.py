@@ -69,6 +69,26 @@ def of_source(rows: DataFrame, table: DataFrame, sources: int) -> DataFrame:
     return rows.join(table, F.col("source").eqNullSafe(F.col("own_source")), "left").drop("own_source")
 
 
+def copies_per_liking(points: DataFrame, targets: DataFrame, liking: Column, most: int, sources: int) -> DataFrame:
+    """``source, scale``: a document's expected copies are ``scale`` times its liking, ``most`` at the highest.
+
+    What documents at that limit can't take goes to the others of their
+    source.  Each turn may bring more documents to the limit, until none is
+    added and the expected words equal the target.
+    """
+    found = targets.select("source", "target", F.lit(0.0).alias("scale"))
+    while True:
+        full = F.col("scale") * liking >= most
+        sums = of_source(points.drop("target"), found, sources).groupBy("source").agg(
+            F.first("target").alias("target"), F.first("scale").alias("before"),
+            F.sum(F.when(full, most * F.col("size")).otherwise(0)).alias("taken"),
+            F.sum(F.when(full, 0.0).otherwise(F.col("size") * liking)).alias("liked"))
+        scale = F.greatest("before", (F.col("target") - F.col("taken")) / F.nullif("liked", F.lit(0.0)))
+        found = sums.select("source", "target", "before", scale.alias("scale")).checkpoint()
+        if found.where(F.col("scale") > F.col("before") * (1 + 1e-9)).isEmpty():
+            return found.select("source", "scale")
+
+
 def sample_cuts(ranked: DataFrame, needed: DataFrame, sources: int) -> DataFrame:
     """``source, cut``: the rank below which each source's documents belong to its sample.
 
@@ -114,38 +134,41 @@ def mix_sources(
     ``copies`` is how often the mix holds the document, 0 to ``most``, and
     ``taken`` the words that makes.  ``preference`` may name a column of
     numbers above zero to which expected copies are in proportion (any other
-    value counts as zero).  A null source is a source of its own.  Columns
+    value counts as zero), as far as ``most`` allows.  A null source is a source of its own.  Columns
     that have one of the added names are replaced.
     """
-    docs = docs.drop("source_size", "target", "copies", "taken", "liked", "cut")
+    added = ["source_size", "target", "copies", "taken"]
     liking = F.greatest(F.coalesce(F.col(preference).cast("double"), F.lit(0.0)), F.lit(0.0)) if preference else F.lit(1.0)
-    expected = F.least(F.lit(float(most)), F.coalesce(F.col("target") * liking / F.nullif("liked", F.lit(0.0)), F.lit(0.0)))
+    document = F.struct(*[c for c in docs.columns if c not in added]).alias("document")
+    docs, liking = docs.select("source", "size", "chance", liking.alias("liking"), document), F.col("liking")
+    expected = F.least(F.lit(float(most)), F.coalesce(F.col("scale") * liking, F.lit(0.0)))
     whole, part = F.floor(expected), expected - F.floor(expected)
     order = (F.col("chance") / (1 - F.col("chance"))) / (part / (1 - part))
     rank = F.when(part > 0, order / (1 + order))
 
     checkpoint_root(docs.sparkSession)
-    points = docs.select("source", "size", "chance", *([preference] if preference else [])).checkpoint()
+    points = docs.drop("document").checkpoint()
     targets = source_targets(points, weights, share, most).checkpoint()
     sources = targets.count()
-    liked = points.groupBy("source").agg(F.sum(F.col("size") * liking).alias("liked"))
-    targets = of_source(targets, liked, sources).checkpoint()
+    targets = of_source(targets, copies_per_liking(points, targets, liking, most, sources), sources).checkpoint()
     points = of_source(points, targets, sources)
     needed = points.groupBy("source").agg((F.first("target") - F.sum(whole * F.col("size"))).alias("words"))
     cuts = sample_cuts(points.where("size > 0").select("source", "size", rank.alias("rank")), needed.where("words > 0"), sources)
     targets = of_source(targets, cuts, sources)
 
     copies = (whole + F.coalesce(rank < F.col("cut"), F.lit(False)).cast("long")).cast("int")
-    return (
-        of_source(docs, targets, sources).withColumn("copies", copies)
-        .withColumn("taken", F.col("copies") * F.col("size")).drop("liked", "cut")
-    )
+    mixed = of_source(docs, targets, sources).withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size"))
+    return mixed.select("document.*", *added)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document a mix of one and a half times the corpus takes, with sources weighted 3, 1, 2 in turn."""
+    """How many words of every document a mix of one and a half times the corpus takes, with sources weighted 3, 1, 2 in turn.
+
+    Longer documents are preferred, by the binary digits of their size: one of
+    1,000 words is expected twice as often as one of 30.
+    """
     docs = sized(read_table(spark, tables_dir, "documents"))
     checkpoint_root(spark)
-    docs = docs.select("doc_id", "source", "size", "chance").checkpoint()
-    mixed = mix_sources(docs, weights=(3, 1, 2))
+    docs = docs.select("doc_id", "source", "size", "chance", F.length(F.bin("size")).alias("digits")).checkpoint()
+    mixed = mix_sources(docs, weights=(3, 1, 2), preference="digits")
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")

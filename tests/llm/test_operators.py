@@ -106,6 +106,18 @@ def test_mix_of_odd_rows_and_preferences(docs):
     assert len(mixed) == len(TEXTS) and all(copies == 0 for i, (copies, _) in mixed.items() if i >= 3)
 
 
+def test_preferred_documents_reach_the_target_although_some_are_full(spark):
+    rows = [(i, "word " * (5 + i % 7), None, "ab"[i % 2], None) for i in range(4000)]
+    docs = source_mix.sized(spark.createDataFrame(rows, SCHEMA)).withColumns(
+        {"scale": F.when(F.col("doc_id") % 10 < 2, 500).otherwise(1 + F.col("doc_id") % 3), "cut": F.lit("own"), "liked": F.lit("own")})
+    mixed = source_mix.mix_sources(docs, weights=(1, 1), share=1.0, preference="scale").cache()
+    for target, taken in mixed.groupBy("source").agg(F.first("target"), F.sum("taken")).select("first(target)", "sum(taken)").collect():
+        assert abs(taken - target) <= 11
+    copies = dict(mixed.groupBy("scale").agg(F.avg("copies")).collect())
+    assert copies[500] == 2 and copies[2] / copies[1] == pytest.approx(2, rel=0.2) and copies[3] / copies[1] == pytest.approx(3, rel=0.2)
+    assert mixed.where("cut = 'own' and liked = 'own'").count() == len(rows)
+
+
 def test_boilerplate_lines_go_by_their_share_of_the_site(spark, docs, nothing):
     rows = [(i, f"own {i}\nmenu\n{'half' if i % 2 else i}\n", None, "a" if i < 40 else "b", None) for i in range(60)]
     rows += [(100 + i, "copied article", None, "b", None) for i in range(30)]
