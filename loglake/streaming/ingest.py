@@ -227,27 +227,31 @@ def hourly_errors_by_landing(
     hour, landed = utc_hour("timestamp"), landing_stamp("source_file")
     closes = F.unix_seconds(hour) + 3600 + lateness_seconds
     lines = landing_stream(spark, zones).observe(FILE_METRICS, F.size(F.collect_set("source_file")).alias("files"))
-    on_time = (
+    events = (
         clean(type_fields(lines))
         .observe(RUN_METRICS, F.count(F.lit(1)).alias("rows"), F.count_if("is_error").alias("errors"))
         .select(hour.alias("hour"), "is_error", landed.alias("landed"), closes.alias("closes"))
-        .where("hour is not null and (landed is null or unix_seconds(landed) < closes)")
     )
+    on_time = F.expr("hour is not null and (landed is null or unix_seconds(landed) < closes)")
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         rows.groupBy("hour", "closes").agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if("is_error").alias("errors"), F.max("landed").alias("landed")
+            F.count_if(on_time).alias("rows"), F.count_if(on_time & F.col("is_error")).alias("errors"), F.max("landed").alias("landed")
         ).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
-    return run_available(spark, on_time.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
+    return run_available(spark, events.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
 
 
 def read_hourly_errors(spark: SparkSession, output: str) -> DataFrame:
-    """``hour, rows, errors, closed`` over all micro-batches; closed hours change no more."""
+    """``hour, rows, errors, closed`` over all micro-batches.
+
+    Closed hours change no more.  Late rows aren't counted, but their files'
+    landing stamps close hours like any other.
+    """
     parts = spark.read.parquet(output)
     latest = parts.agg(F.unix_seconds(F.max("landed")).alias("latest"))
     return (
-        parts.groupBy("hour", "closes").agg(F.sum("rows").alias("rows"), F.sum("errors").alias("errors"))
+        parts.groupBy("hour", "closes").agg(F.sum("rows").alias("rows"), F.sum("errors").alias("errors")).where("rows > 0")
         .crossJoin(latest)  # a single row
         .select("hour", "rows", "errors", F.coalesce(F.col("closes") <= F.col("latest"), F.lit(False)).alias("closed"))
     )

@@ -118,6 +118,14 @@ def test_hourly_errors_do_not_depend_on_the_batches(spark, tmp_path, together):
     assert rows == {10: (3, 2, True), 11: (1, 0, False)}  # c1 landed when its hour was closed
 
 
+def test_a_file_of_late_rows_closes_hours_without_counting(spark, tmp_path):
+    zones, output, checkpoint = Zones(str(tmp_path / "lake")), str(tmp_path / "out"), str(tmp_path / "cp")
+    for name in ("a_20240301_103000", "b_20240301_190000"):  # the second lands eight hours late
+        put(zones.root, f"raw/logs/{name}.csv", HEADER + f"{name},2024-03-01 10:05:00,u1,view,500\n")
+        ingest.hourly_errors_by_landing(spark, zones, output, checkpoint)
+    assert [(r.rows, r.errors, r.closed) for r in ingest.read_hourly_errors(spark, output).collect()] == [(1, 1, True)]
+
+
 def test_clean_source_moves_committed_files_out_of_the_landing_zone(spark, tmp_path):
     zones = Zones(str(tmp_path / "lake"))
     output, checkpoint, moved = str(tmp_path / "out"), str(tmp_path / "cp"), str(tmp_path / "moved")
