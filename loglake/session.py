@@ -1,13 +1,36 @@
-"""Session helpers: where jobs keep their durable intermediate state."""
+"""Session helpers: settings that hold for a run, and where jobs keep their durable intermediate state."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold while a run lasts; the caller's own ones return afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Have a few tasks look up many given files, instead of a task for each file."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * max(1, spark.sparkContext.defaultParallelism))}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions.parsing import parse_status, parse_timestamp
 from loglake.schema import LOG_FIELDS, RAW_TEXT_SCHEMA, Zones
+from loglake.session import listing_settings, session_settings
 
 CSV_OPTIONS = {
     "header": "true",
@@ -44,7 +46,8 @@ def escape_glob(path: str) -> str:
 def read_text_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """The raw text of every data line of the given files or glob patterns."""
     reader = spark.read.schema(RAW_TEXT_SCHEMA).options(**CSV_OPTIONS)
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
+    with session_settings(spark, listing_settings(spark)):
+        return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
 def read_text_tree(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +85,22 @@ def landing_glob(zones: Zones) -> str:
     return escape_glob(zones.raw) + VISIBLE_CSV
 
 
+def landing_folder_glob(zones: Zones) -> str:
+    """The landing folder as a pattern, so that a stream may start before the folder exists."""
+    parent, _, name = zones.raw.rstrip("/").rpartition("/")
+    return f"{escape_glob(parent)}/{{{escape_glob(name)}}}"
+
+
+def directly_landed(path: Column | str, zones: Zones) -> Column:
+    """Whether a file path, as Spark reports it, lies directly under the landing zone and not in a subfolder."""
+    rest, prefix = F.col(path) if isinstance(path, str) else path, f"/{zones.raw_prefix}"
+    if quote(prefix) != prefix:  # reported paths are URLs
+        rest = F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
+    for _ in range(zones.raw.count(prefix)):
+        rest = F.substr(rest, F.instr(rest, prefix) + F.lit(len(prefix)))
+    return ~F.contains(rest, F.lit("/"))
+
+
 def scan_landing(spark: SparkSession, zones: Zones) -> DataFrame:
     """Typed scan of every CSV file directly under the landing zone.
 

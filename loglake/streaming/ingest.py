@@ -14,8 +14,6 @@ taken is not read again, which the stamped landing keys guarantee.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +24,8 @@ from loglake.functions.keys import landing_stamp
 from loglake.functions.times import utc_hour
 from loglake.operators.cleaning import clean
 from loglake.schema import CLEAN_COLUMNS, Zones
-from loglake.sources.landing import landing_glob, stream_text_lines, type_fields
+from loglake.session import listing_settings, session_settings
+from loglake.sources.landing import VISIBLE_CSV, directly_landed, landing_folder_glob, stream_text_lines, type_fields
 
 # Files older than this are still taken: far beyond any retention period.
 NO_AGE_LIMIT = "36500d"
@@ -47,25 +46,9 @@ MAX_FILES_PER_TRIGGER = 10_000
 KEEP_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Session settings that hold while a run lasts; the caller's own ones return afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def run_available(spark: SparkSession, stream: DataStreamWriter, output: str | None = None, **settings: str) -> IngestRun:
     """Take everything pending, stop, and say what the run took."""
-    with session_settings(spark, KEEP_PROGRESS | settings):
+    with session_settings(spark, KEEP_PROGRESS | listing_settings(spark) | settings):
         query = stream.trigger(availableNow=True).start(output)
         query.awaitTermination()
         return _summarise(query)
@@ -81,15 +64,16 @@ def landing_stream(
 
     ``recursiveFileLookup`` turns off partition inference over each batch's
     file list.  Without it, a batch holding a file whose name has glob
-    characters (such as ``[``) lists the batch's other files twice.  The
-    ``*.csv`` pattern still keeps subfolders out.
+    characters (such as ``[``) lists the batch's other files twice.  Files in
+    subfolders are left out by their path.  The source is given the folder, not
+    a pattern for its files: those would be looked up one by one at each start.
     """
-    options = {"maxFileAge": NO_AGE_LIMIT, "latestFirst": "false", "recursiveFileLookup": "true"}
+    options = {"maxFileAge": NO_AGE_LIMIT, "latestFirst": "false", "recursiveFileLookup": "true", "pathGlobFilter": VISIBLE_CSV}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     options.update(source_options)
-    lines = stream_text_lines(spark, landing_glob(zones), **options)
-    return lines.withColumn("source_file", F.col("_metadata.file_path"))
+    lines = stream_text_lines(spark, landing_folder_glob(zones), **options)
+    return lines.withColumn("source_file", F.col("_metadata.file_path")).where(directly_landed("source_file", zones))
 
 
 def clean_stream(

@@ -138,3 +138,19 @@ def test_clean_source_moves_committed_files_out_of_the_landing_zone(spark, tmp_p
     assert batch.read_processed(spark, output).count() == 9
     left = sorted(os.listdir(os.path.join(zones.root, "raw/logs")))
     assert "a.csv" not in left  # taken and committed by an earlier batch, then moved away
+
+
+def test_a_stream_finds_its_files_by_listing_the_folder(spark, lake_root):
+    """Files are not looked up one by one, and those of subfolders stay out, also where the root looks like a landing zone."""
+    zones = Zones(f"{lake_root}/raw/logs/lake")
+    for key in [f"n{i} [{i}].csv" for i in range(40)] + ["deeper/raw/logs/a.csv"]:
+        path = os.path.join(zones.raw, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:  # a made-up line for the test
+            f.write(f"log_id,timestamp,user_id,action,status_code\n{key},2024-03-01 10:00:00,u1,View,200\n")
+    spark.sparkContext.setJobGroup("definition", "define the stream")
+    ingest.landing_stream(spark, zones)
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("definition")) == []
+    run = ingest.ingest_new(spark, zones, f"{lake_root}/out", f"{lake_root}/checkpoint")
+    assert (run.files, run.rows) == (40, 40)
+    assert sorted(r.log_id for r in batch.read_processed(spark, f"{lake_root}/out").collect()) == sorted(f"n{i} [{i}].csv" for i in range(40))
