@@ -40,7 +40,9 @@ RUN_METRICS = "landing_run"
 
 # Files per micro-batch: a large backlog is taken in several bounded batches,
 # each committed on its own, instead of one batch over every pending file.
-MAX_FILES_PER_TRIGGER = 10_000
+# Spark looks up all files of a batch again for every file of it whose name has
+# glob characters, so the work for a backlog grows with this number.
+MAX_FILES_PER_TRIGGER = 250
 
 # A run's volumes are summed over the progress updates of all its micro-batches, so none may be dropped.
 KEEP_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}

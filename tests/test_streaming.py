@@ -154,3 +154,13 @@ def test_a_stream_finds_its_files_by_listing_the_folder(spark, lake_root):
     run = ingest.ingest_new(spark, zones, f"{lake_root}/out", f"{lake_root}/checkpoint")
     assert (run.files, run.rows) == (40, 40)
     assert sorted(r.log_id for r in batch.read_processed(spark, f"{lake_root}/out").collect()) == sorted(f"n{i} [{i}].csv" for i in range(40))
+
+
+def test_a_backlog_is_taken_in_small_batches(spark, lake_root):
+    zones = Zones(lake_root)
+    os.makedirs(zones.raw)
+    for i in range(260):
+        with open(f"{zones.raw}n{i}.csv", "w") as f:  # a made-up line for the test
+            f.write(f"log_id,timestamp,user_id,action,status_code\n{i},2024-03-01 10:00:00,u1,View,200\n")
+    run = ingest.ingest_new(spark, zones, f"{lake_root}/out", f"{lake_root}/checkpoint")
+    assert (run.batches, run.files, run.rows) == (2, 260, 260)
