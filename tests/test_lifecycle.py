@@ -55,6 +55,16 @@ def test_idle_drain_touches_nothing(spark, lake_root):
     assert os.path.exists(os.path.join(lake_root, "raw/logs/b.CSV"))
 
 
+def test_a_drain_reads_its_own_tables_without_extra_jobs(spark, lake_root):
+    put(lake_root, "raw/logs/a_20240301_000000.csv", lines("a", 5))
+    spark.sparkContext.setJobGroup("one drain", "jobs of one drain")
+    try:
+        assert batch.drain(spark, Zones(lake_root)).pending == 1
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one drain")) <= 10
+
+
 def test_two_waves_keep_only_the_latest_and_archive_everything(spark, lake_root):
     zones = Zones(lake_root)
     wave1 = {f"raw/logs/w1_{i}_20240301_000000.csv": lines(f"a{i}-", 5) for i in range(3)}
