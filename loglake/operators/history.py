@@ -44,11 +44,16 @@ class EventHistory:
         self.unmatched = PublishedTable(spark, f"{folder}/without_id", HISTORY_SCHEMA)
 
     def merge(self, batch: DataFrame) -> Commit:
-        """Merge clean rows with ``file_key``, ``line_no`` and ``arrived_at``, the time their file arrived."""
+        """Merge clean rows with ``file_key``, ``line_no`` and ``arrived_at``, the time their file arrived.
+
+        Rows are spread by id and line first.  A large file that can't be split
+        would otherwise be sorted whole by the task that reads it.
+        """
         batch = batch.select(*HISTORY_SCHEMA.names)
+        spread = batch.where("log_id is not null").repartition("log_id", "file_key", "line_no")
         for table, rows in (
             (self.unmatched, batch.where("log_id is null")),
-            (self.table, latest_versions(batch.where("log_id is not null"))),
+            (self.table, latest_versions(spread)),
         ):
             part = table.write_part(rows.write.parquet)
             done = table.publish((*table.commit().parts, part))
