@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from loglake.llm.common import read_table, whole_text
 from loglake.llm.components import connected_components
-from loglake.session import checkpoint_root
+from loglake.session import checkpoint_root, session_settings
 
 #: A shingle in this many prefixes is common; at most so many common ones, the most frequent, are told to the tasks.
 COMMON, TOLD = 32, 1 << 20
@@ -39,6 +39,9 @@ COMMON, TOLD = 32, 1 << 20
 #: Bits of a set's bitmap, sets of a block, children of a tree node, and node pairs compared at once.
 BITS, BLOCK, CHILDREN, PAIRS_AT_ONCE = 1024, 4096, 8, 1 << 15
 
+#: Texts and sets handed to Python at once.  A pair comes with both of its whole sets, so a number of rows would not bound them.
+BYTES_AT_ONCE = 4 << 20
+
 #: Up to this many sets, at about 50 bytes each, are broadcast to the texts that they are made from; more are joined by shuffle.
 BROADCAST_SETS = 1_000_000
 
@@ -298,6 +301,16 @@ def pairs_across_groups(near: DataFrame, groups: DataFrame, sets: DataFrame, per
     return sharing_enough(found_pairs, sets, percent, closest_only)
 
 
+def similar_pairs(a: pa.Array, b: pa.Array, percent: int) -> pa.Array:
+    """Whether each set of ``a`` is similar enough to the one of ``b`` beside it; sets are the bytes of their sorted hashes."""
+    answers = []
+    for x, y in zip(a, b):
+        x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+        both = len(x) + len(y) - len(np.union1d(x, y))
+        answers.append(100 * both >= percent * (len(x) + len(y) - both))
+    return pa.array(answers, pa.bool_())
+
+
 def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, by all of their shingles."""
     pairs = pairs.checkpoint()
@@ -316,12 +329,7 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, length: int, perc
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        answers = []
-        for x, y in zip(a, b):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            both = len(x) + len(y) - len(np.union1d(x, y))
-            answers.append(100 * both >= percent * (len(x) + len(y) - both))
-        return pa.array(answers, pa.bool_())
+        return similar_pairs(a, b, percent)
 
     a, b = (whole.select(F.col("id").alias(side), F.col("all").alias(f"all_{side}")) for side in "ab")
     return pairs.join(a, "a").join(b, "b").where(similar("all_a", "all_b")).select("a", "b").checkpoint()
@@ -336,7 +344,11 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     are linked with nothing; rows with equal sets are always linked.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    with session_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": f"{BYTES_AT_ONCE}b"}):
+        return _classes(docs.select("doc_id", "text"), length, percent)
+
+
+def _classes(docs: DataFrame, length: int, percent: int) -> DataFrame:
     rows = shingle_sets(docs, length, percent).checkpoint()
     sets = (
         rows.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("first"), *[F.first(c).alias(c) for c in ("size", "tokens", "bits")])

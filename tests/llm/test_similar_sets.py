@@ -55,6 +55,21 @@ def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch, common,
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_components(texts)
 
 
+def test_pairs_are_compared_in_batches_of_bounded_size(spark, monkeypatch):
+    """Made-up texts of 4,000 words: each pair brings 64 KB of hashes, whatever the number of pairs."""
+    compare = similar_sets.similar_pairs
+
+    def measured(a, b, percent):
+        assert a.nbytes + b.nbytes < 1 << 20, "too much at once"
+        return compare(a, b, percent)
+
+    monkeypatch.setattr(similar_sets, "BYTES_AT_ONCE", 1 << 19)
+    monkeypatch.setattr(similar_sets, "similar_pairs", measured)
+    words = [f"w{i}" for i in range(4000)]
+    docs = spark.createDataFrame([(i, " ".join([*words[:-1], f"v{i}"])) for i in range(80)], "doc_id long, text string").coalesce(1)
+    assert {r.component_id for r in similar_sets.similar_documents(docs).collect()} == {0}
+
+
 def test_rows_without_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, None), (4, "A b c"), (None, "alone")], "doc_id long, text string")
     found = sorted(map(tuple, similar_sets.similar_documents(docs).collect()), key=str)
