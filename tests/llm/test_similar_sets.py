@@ -70,6 +70,13 @@ def test_pairs_are_compared_in_batches_of_bounded_size(spark, monkeypatch):
     assert {r.component_id for r in similar_sets.similar_documents(docs).collect()} == {0}
 
 
+def test_distinct_hashes_are_sorted():
+    import numpy as np
+
+    for values in ([], [7], [0, 0], [2**64 - 1, 0, 5, 5, 2**64 - 1, 2**63]):
+        assert similar_sets.distinct(np.array(values, np.uint64)).tolist() == sorted(set(values))
+
+
 def test_rows_without_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, None), (4, "A b c"), (None, "alone")], "doc_id long, text string")
     found = sorted(map(tuple, similar_sets.similar_documents(docs).collect()), key=str)
